@@ -72,12 +72,13 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# Whitespace stripped from the ends of key text: ASCII space and controls that
-# act as separators, plus every Unicode space character. Written with \x{..}
-# escapes so the same class works in Java and RE2 regular expressions.
-WHITESPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Whitespace stripped from the ends of key text: ASCII space, tab and the
+# other separator controls, plus every Unicode space character (the characters
+# for which Python's str.isspace() is true).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # A finite decimal number: sign, digits, optional point and fraction, optional

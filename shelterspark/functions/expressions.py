@@ -27,11 +27,11 @@ def null_if_missing(c: Column | str, markers: Iterable[str] = C.MISSING_MARKERS)
 def strip_text(c: Column | str) -> Column:
     """Remove outer whitespace, including tabs and Unicode spaces.
 
-    ``trim`` only removes ASCII spaces, so a regular expression is used.
-    Case, inner spaces and NULL are kept.
+    ``trim`` with an explicit character set strips any of those characters
+    from both ends without a regular expression.  Case, inner spaces and
+    NULL are kept.
     """
-    ws = C.WHITESPACE_CLASS
-    return F.regexp_replace(_col(c).cast("string"), f"^{ws}+|{ws}+$", "")
+    return F.trim(_col(c).cast("string"), F.lit(C.WHITESPACE_CHARS))
 
 
 def parse_date(c: Column | str) -> Column:

@@ -115,17 +115,23 @@ def standardize_returns(bronze: DataFrame) -> DataFrame:
     cleaned = {c: null_if_missing(F.col(c)) for c in C.WORKSHEET_COLUMNS}
     for c in _STRIPPED:
         cleaned[c] = strip_text(cleaned[c])
-    cleaned[C.DATE] = parse_date(cleaned[C.DATE])
-    for c in C.MEASURES:
-        cleaned[c] = parse_number(cleaned[c])
     lineage = [
         F.col(C.INGESTION_TIME).cast("timestamp").alias(C.INGESTION_TIME),
         F.col(C.LOAD_ID).cast("string").alias(C.LOAD_ID),
         F.col(C.SOURCE_FILE).cast("string").alias(C.SOURCE_FILE),
         F.col(C.SOURCE_ROW).cast("bigint").alias(C.SOURCE_ROW),
     ]
-    typed = [cleaned[c].alias(c) for c in C.BUSINESS_KEY + C.MEASURES + C.TEXT_COLUMNS]
-    return bronze.select(*typed, *lineage)
+    # Tidy text first, in its own projection: the parsers read each cell
+    # more than once and should not repeat the stripping.
+    tidy = bronze.select(*[cleaned[c].alias(c) for c in C.WORKSHEET_COLUMNS], *lineage)
+    typed = {c: F.col(c) for c in C.WORKSHEET_COLUMNS}
+    typed[C.DATE] = parse_date(C.DATE)
+    for c in C.MEASURES:
+        typed[c] = parse_number(c)
+    return tidy.select(
+        *[typed[c].alias(c) for c in C.BUSINESS_KEY + C.MEASURES + C.TEXT_COLUMNS],
+        *C.LINEAGE_COLUMNS,
+    )
 
 
 def mark_duplicates(standard: DataFrame) -> DataFrame:

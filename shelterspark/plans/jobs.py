@@ -10,8 +10,18 @@ session's shared checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelterspark.operators import cleaning, marts, reports, scenarios, scoring
+from shelterspark.plans.ingest import BronzeStore, ingest_workbooks, read_bronze
+from shelterspark.plans.pipeline import refresh_all_layers
+from shelterspark.plans.upsert import Stores, create_stores, read_location_day, read_silver, upsert
+from shelterspark.sources.layers import (
+    ensure_checkpoint_dir,
+    export_csv,
+    new_work_folder,
+    read_csv_export,
+)
 from shelterspark.sources.workbooks import read_table, read_workbook_rows, stamp_lineage
 
 ROWS = "occupancy_rows"
@@ -220,3 +230,76 @@ def report(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.risk_class_sensitivity(report(spark, folder))
+
+
+# Jobs that maintain stored layers.  Each writes under a fresh folder of its
+# own inside the session's shared folder (``spark.checkpoint.dir``) and
+# returns the stored result.
+
+
+def _fresh(spark: SparkSession, name: str, root: str | None) -> str:
+    ensure_checkpoint_dir(spark)
+    return new_work_folder(spark, name, root)
+
+
+def ingested_bronze(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Append every delivery to a new bronze layer and return the layer."""
+    bronze = _fresh(spark, "bronze", root)
+    ingest_workbooks(spark, *_inputs(spark, folder), bronze)
+    return read_bronze(spark, BronzeStore(bronze))
+
+
+def all_layers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh bronze, silver and both marts under a new root; rows per layer."""
+    return refresh_all_layers(spark, *_inputs(spark, folder), _fresh(spark, "layers", root))
+
+
+def exported_location_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Export the location-day mart as CSV and read the export back, typed."""
+    target = _fresh(spark, "location_day_csv", root)
+    mart = location_day(spark, folder)
+    export_csv(mart, target)
+    return read_csv_export(spark, target, mart.schema)
+
+
+def median_received_at(deliveries: DataFrame):
+    """The median landing time of the deliveries (a single value)."""
+    micros = F.percentile(F.unix_micros(F.col("received_at").cast("timestamp")), 0.5)
+    return deliveries.agg(F.timestamp_micros(micros.cast("bigint"))).first()[0]
+
+
+def later_deliveries(deliveries: DataFrame, cutoff):
+    """Ids of deliveries landing at or after ``cutoff``, in landing order."""
+    later = deliveries.where(F.col("received_at") >= F.lit(cutoff))
+    for row in later.orderBy("received_at", "file_id").select("file_id").toLocalIterator():
+        yield row[0]
+
+
+def _fold_deliveries(spark: SparkSession, folder: str, stores: Stores, cutoff,
+                     marts_to_keep: tuple[str, ...]) -> None:
+    rows, deliveries = _inputs(spark, folder)
+    if cutoff is None:
+        cutoff = median_received_at(deliveries)
+    early = deliveries.where(F.col("received_at") < F.lit(cutoff))
+    create_stores(spark, cleaning.standardize_returns(stamp_lineage(rows, early)), stores,
+                  marts_to_keep)
+    for file_id in later_deliveries(deliveries, cutoff):
+        one = deliveries.where(F.col("file_id") == F.lit(file_id))
+        upsert(spark, cleaning.standardize_returns(stamp_lineage(rows, one)), stores,
+               marts_to_keep)
+
+
+def merged_silver(spark: SparkSession, folder: str, cutoff=None,
+                  root: str | None = None) -> DataFrame:
+    """Silver built from deliveries before ``cutoff``, then upserted one later delivery at a time."""
+    stores = Stores(_fresh(spark, "silver_upsert", root))
+    _fold_deliveries(spark, folder, stores, cutoff, ())
+    return read_silver(spark, stores)
+
+
+def incremental_location_day(spark: SparkSession, folder: str, cutoff=None,
+                             root: str | None = None) -> DataFrame:
+    """Location-day mart kept current delivery by delivery, rewriting affected buckets only."""
+    stores = Stores(_fresh(spark, "location_day_incremental", root))
+    _fold_deliveries(spark, folder, stores, cutoff, ("location_day",))
+    return read_location_day(spark, stores)

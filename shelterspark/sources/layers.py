@@ -10,6 +10,7 @@ folder (``spark.checkpoint.dir``) unless a caller passes its own root.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,19 @@ from pyspark.sql.types import StructType
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Fails when the session has none: a machine-local temporary folder would
-    not be visible to the other executors of a cluster.
+    On a cluster the session must name one: a machine-local temporary folder
+    would not be visible to the other executors.  A session running in local
+    mode without one gets a fresh folder of its own, which is then also set
+    as the session's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or pass an explicit root)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir (or pass an explicit root)"
+            )
+        root = tempfile.mkdtemp(prefix="shelterspark-")
+        spark.sparkContext.setCheckpointDir(root + "/rdd")
     return root.rstrip("/")
 
 
@@ -58,6 +64,23 @@ def overwrite_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     writer.parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Replace only the partitions of the layer at ``path`` that ``df`` holds rows for."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with one header line, replacing an earlier export.
 
