@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelterspark import config as C
 from shelterspark.operators import cleaning, marts, reports, scenarios, scoring
 from shelterspark.plans.ingest import BronzeStore, ingest_workbooks, read_bronze
 from shelterspark.plans.pipeline import refresh_all_layers
@@ -20,6 +21,7 @@ from shelterspark.sources.layers import (
     ensure_checkpoint_dir,
     export_csv,
     new_work_folder,
+    overwrite_layer,
     read_csv_export,
 )
 from shelterspark.sources.workbooks import read_table, read_workbook_rows, stamp_lineage
@@ -269,24 +271,49 @@ def median_received_at(deliveries: DataFrame):
 
 
 def later_deliveries(deliveries: DataFrame, cutoff):
-    """Ids of deliveries landing at or after ``cutoff``, in landing order."""
+    """Load ids of deliveries landing at or after ``cutoff``, in landing order."""
     later = deliveries.where(F.col("received_at") >= F.lit(cutoff))
-    for row in later.orderBy("received_at", "file_id").select("file_id").toLocalIterator():
+    ordered = later.orderBy("received_at", "file_id").select(F.col("load_id").cast("string"))
+    for row in ordered.toLocalIterator():
         yield row[0]
 
 
+# Consecutive deliveries folded in by one upsert.  The newest-report rule is
+# a total order, so folding a run of deliveries at once leaves the same table
+# as folding them one by one; grouping only saves per-job overhead.
+DELIVERIES_PER_FOLD = 16
+
+
 def _fold_deliveries(spark: SparkSession, folder: str, stores: Stores, cutoff,
-                     marts_to_keep: tuple[str, ...]) -> None:
+                     marts_to_keep: tuple[str, ...],
+                     per_fold: int = DELIVERIES_PER_FOLD) -> None:
+    """Build the stores from deliveries before ``cutoff``, then fold in the later ones.
+
+    The later deliveries' standardized rows are staged once, partitioned by
+    load, as a landing zone would hold them; each fold reads only the
+    partitions of its own run of ``per_fold`` deliveries, in landing order.
+    """
     rows, deliveries = _inputs(spark, folder)
     if cutoff is None:
         cutoff = median_received_at(deliveries)
-    early = deliveries.where(F.col("received_at") < F.lit(cutoff))
-    create_stores(spark, cleaning.standardize_returns(stamp_lineage(rows, early)), stores,
-                  marts_to_keep)
-    for file_id in later_deliveries(deliveries, cutoff):
-        one = deliveries.where(F.col("file_id") == F.lit(file_id))
-        upsert(spark, cleaning.standardize_returns(stamp_lineage(rows, one)), stores,
-               marts_to_keep)
+    landed = F.col("received_at") < F.lit(cutoff)
+    create_stores(
+        spark,
+        cleaning.standardize_returns(stamp_lineage(rows, deliveries.where(landed))),
+        stores,
+        marts_to_keep,
+    )
+    staged = f"{stores.root.rstrip('/')}/_landing"
+    later = cleaning.standardize_returns(stamp_lineage(rows, deliveries.where(~landed)))
+    overwrite_layer(later.withColumn("_load", F.col(C.LOAD_ID)), staged, ("_load",))
+    run: list[str] = []
+    for load_id in [*later_deliveries(deliveries, cutoff), None]:
+        if load_id is not None:
+            run.append(load_id)
+        if run and (load_id is None or len(run) == per_fold):
+            batch = spark.read.parquet(staged).where(F.col("_load").isin(run)).drop("_load")
+            upsert(spark, batch, stores, marts_to_keep)
+            run = []
 
 
 def merged_silver(spark: SparkSession, folder: str, cutoff=None,
