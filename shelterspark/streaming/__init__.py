@@ -1 +1 @@
-"""Structured Streaming versions of bronze ingest, silver upsert and daily totals."""
+"""Structured Streaming jobs: bronze ingest and the silver upsert with its marts."""
