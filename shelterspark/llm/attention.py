@@ -51,25 +51,23 @@ def lags(queries: int) -> np.ndarray:
     return np.arange(CONTEXT - queries, CONTEXT)[:, None] - np.arange(CONTEXT)[None, :]
 
 
-def attend(model: list[np.ndarray], units: np.ndarray, queries: int) -> tuple[np.ndarray, ...]:
-    """Attention over windows of units, for their last ``queries`` positions.
+def attend(model: list[np.ndarray], units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The attention weights in windows of units, and what each position makes of them.
 
-    A position sees itself and what is before it; the unit ``UNITS`` is padding,
-    which nothing sees but itself.
+    A position sees itself and what is before it.
     """
     query, key, value, direct, _, _, distance = model
-    lag, last = lags(queries), units[:, CONTEXT - queries :]
-    scores = query[last] @ key[units].transpose(0, 2, 1) / np.float32(WIDTH**0.5)
+    lag = lags(CONTEXT)
+    scores = query[units] @ key[units].transpose(0, 2, 1) / np.float32(WIDTH**0.5)
     scores += np.where(lag >= 0, distance[np.maximum(lag, 0)], np.float32(-1e9))
-    scores[np.broadcast_to((units == UNITS)[:, None, :] & (lag > 0), scores.shape)] = -1e9
     weights = softmax(scores)
-    return weights, weights @ value[units] + direct[last]
+    return weights, weights @ value[units] + direct[units]
 
 
 def train_step(model: list[np.ndarray], speed: list[np.ndarray], units: np.ndarray, classes: np.ndarray, rate: float) -> None:
     """One Adagrad step on windows of units and the classes that follow each position."""
     query, key, value, _, out, bias, _ = model
-    weights, hidden = attend(model, units, CONTEXT)
+    weights, hidden = attend(model, units)
     error = softmax(hidden @ out + bias)
     np.put_along_axis(error, classes[..., None], np.take_along_axis(error, classes[..., None], 2) - 1, 2)
     error /= np.float32(classes.size)
@@ -98,19 +96,36 @@ def log_probabilities(model: list[np.ndarray], vocabulary: Vocabulary, ids: np.n
     Windows of ``CONTEXT`` positions overlap, and each scores its last ``STRIDE``, so every
     id is scored once and sees at least ``CONTEXT - STRIDE`` positions before it, or all.
     """
+    query, key, value, direct, out, bias, distance = model
     total = vocabulary.within[ids].copy()
     blocks = -(-len(ids) // STRIDE)
     units = np.full(CONTEXT - STRIDE + blocks * STRIDE, UNITS, np.int64)
     units[CONTEXT - STRIDE] = vocabulary.unit[ids[-1]]
     units[CONTEXT - STRIDE + 1 : CONTEXT - STRIDE + len(ids)] = vocabulary.unit[ids[:-1]]
-    windows = np.lib.stride_tricks.sliding_window_view(units, CONTEXT)[::STRIDE]
-    classes, ones = vocabulary.cls[ids], np.ones(CLASSES, np.float32)
+    classes, lag = vocabulary.cls[ids], lags(STRIDE)
+    near = np.where(lag >= 0, distance[np.maximum(lag, 0)], np.float32(-1e9))
+    out, ones = np.vstack([out, bias]), np.ones((CLASSES, 1), np.float32)
+    value = np.hstack([value, np.ones((UNITS + 1, 1), np.float32)])  # the last column sums the weights up
     for at in range(0, blocks, BLOCK):
-        _, hidden = attend(model, windows[at : at + BLOCK], STRIDE)
-        part = slice(at * STRIDE, (at + BLOCK) * STRIDE)
-        wanted = classes[part]
-        # Beyond 60 an exponential could leave the range of the sums.
-        logits = np.minimum(hidden.reshape(-1, WIDTH)[: len(wanted)] @ model[4] + model[5], np.float32(60))
-        total[part] += logits[np.arange(len(wanted)), wanted]
-        total[part] -= np.log(np.exp(logits, out=logits) @ ones)
+        part = units[at * STRIDE : (at + BLOCK) * STRIDE + CONTEXT - STRIDE]
+        windows = lambda rows: np.lib.stride_tricks.sliding_window_view(rows, CONTEXT, 0)[::STRIDE]
+        last = part[CONTEXT - STRIDE :]
+        scores = (query.take(last, 0) / np.float32(WIDTH**0.5)).reshape(-1, STRIDE, WIDTH) @ windows(key.take(part, 0))
+        scores += near
+        if not at:
+            scores[0, :, : CONTEXT - STRIDE] = -1e9
+        weights = np.exp(_safe(scores), out=scores)
+        seen = (weights @ windows(value.take(part, 0)).transpose(0, 2, 1)).reshape(-1, WIDTH + 1)
+        hidden = np.ones_like(seen)
+        hidden[:, :WIDTH] = seen[:, :WIDTH] / seen[:, WIDTH:] + direct.take(last, 0)
+        wanted = classes[at * STRIDE : (at + BLOCK) * STRIDE]
+        logits = _safe(hidden[: len(wanted)] @ out)
+        place = slice(at * STRIDE, at * STRIDE + len(wanted))
+        total[place] += logits[np.arange(len(wanted)), wanted]
+        total[place] -= np.log(np.exp(logits, out=logits) @ ones)[:, 0]
     return total
+
+
+def _safe(x: np.ndarray) -> np.ndarray:
+    """``x`` where its exponentials can be summed up, else cut at 60."""
+    return x if x.max() < 60 else np.minimum(x, np.float32(60))

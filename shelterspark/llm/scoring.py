@@ -13,6 +13,8 @@ the spelling shares out all that is left.  This is again a proper distribution.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from shelterspark.llm import attention
 from shelterspark.llm.common import WordKeys, arrow_function, stored, table, utf8
-from shelterspark.llm.subwords import SubwordEncoder
+from shelterspark.llm.subwords import LETTERS, SubwordEncoder
 from shelterspark.llm.token_counts import read_definition
 
+LETTERS_ONLY = re.compile(f" [{LETTERS}]+").fullmatch
 # Counts of this many words travel with the tasks; the others are joined.
 FREQUENT = 1 << 17
 # Each document gives the attention model up to this many windows to learn from.
@@ -46,8 +49,10 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.LIMIT:
             self.clear()
-            self.encoder.pieces.clear()
-        ids = self[word] = self.encoder.encode(" " + word.decode())
+        # A word of letters is one piece, which needs no splitting.
+        text = " " + word.decode()
+        plain = self.encoder.fast is not None and LETTERS_ONLY(text)
+        ids = self[word] = array("I", self.encoder.fast.encode_ordinary(text)).tobytes() if plain else self.encoder.encode(text)
         return ids
 
     def text(self, words: list[bytes]) -> np.ndarray:
