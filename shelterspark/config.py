@@ -44,6 +44,9 @@ UNAVAILABLE = "UNAVAILABLE_CAPACITY"
 RATE = "OCCUPANCY_RATE"
 MEASURES = (ACTUAL, OCCUPIED, UNAVAILABLE, RATE)
 
+# Worksheet columns that every delivery must have; the others may be absent.
+REQUIRED_COLUMNS = BUSINESS_KEY + (ACTUAL, OCCUPIED, UNAVAILABLE)
+
 # Worksheet columns that are carried as text after standardizing.
 TEXT_COLUMNS = (
     "ORGANIZATION_NAME",

@@ -10,6 +10,7 @@ from shelterspark.functions.expressions import (
     rank_key,
     safe_div,
     strip_text,
+    worksheet_columns,
 )
 from shelterspark.functions.quantiles import exact_quantile
 
@@ -24,4 +25,5 @@ __all__ = [
     "rank_key",
     "safe_div",
     "strip_text",
+    "worksheet_columns",
 ]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelterspark import config as C
@@ -75,3 +75,14 @@ def flag(condition: Column) -> Column:
 def rank_key(c: Column | str, decimals: int = C.RANK_DECIMALS) -> Column:
     """Ranking value rounded so that float noise cannot split a tie."""
     return F.round(_col(c), decimals)
+
+
+def worksheet_columns(df: DataFrame) -> list[Column]:
+    """All worksheet columns of ``df`` as text, NULL for optional ones that it lacks.
+
+    Fails with the names of the required columns that are missing.
+    """
+    missing = [c for c in C.REQUIRED_COLUMNS if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing required column(s): {', '.join(missing)}")
+    return [(F.col(c) if c in df.columns else F.lit(None)).cast("string").alias(c) for c in C.WORKSHEET_COLUMNS]

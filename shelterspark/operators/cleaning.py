@@ -27,6 +27,7 @@ from shelterspark.functions import (
     parse_number,
     safe_div,
     strip_text,
+    worksheet_columns,
 )
 
 # Worksheet columns that are stripped of outer whitespace before typing.
@@ -105,13 +106,15 @@ def _key_window() -> Window:
 def standardize_returns(bronze: DataFrame) -> DataFrame:
     """Typed, tidied bronze rows (one per input row).
 
+    Optional worksheet columns may be absent and are then NULL.
     A value exactly equal to a missing-value marker becomes NULL.  The date,
     the six key dimensions and the four measures are then stripped of outer
     whitespace; the date is parsed as ISO (time of day dropped) and measures
     as finite decimal numbers.  A dimension left empty by stripping stays
     empty here: during survivor selection an empty key differs from NULL.
     """
-    require_columns(bronze, C.BRONZE_COLUMNS, "bronze")
+    require_columns(bronze, C.LINEAGE_COLUMNS, "bronze")
+    bronze = bronze.select(*worksheet_columns(bronze), *C.LINEAGE_COLUMNS)
     cleaned = {c: null_if_missing(F.col(c)) for c in C.WORKSHEET_COLUMNS}
     for c in _STRIPPED:
         cleaned[c] = strip_text(cleaned[c])

@@ -154,7 +154,7 @@ def mart_profile(location_day: DataFrame) -> DataFrame:
     return _profile(location_day, F.count_distinct(C.LOCATION))
 
 
-def approx_mart_profile(location_day: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_mart_profile(location_day: DataFrame, rsd: float = 0.005) -> DataFrame:
     """:func:`mart_profile` with a HyperLogLog++ estimate of the distinct locations."""
     return _profile(location_day, F.approx_count_distinct(C.LOCATION, rsd))
 

@@ -5,16 +5,16 @@ dividing by its actual sum, then flags near-full (>= 0.95) and
 over-capacity (> 1.0) days.  It is a deterministic projection, not a
 simulation.
 
-For a list of factors, every factor's measures are built as extra aggregate
-columns of one pass over the mart, so rows are never multiplied by the
-number of scenarios and no join is needed.
+For a table of factors, each task evaluates its location-days under every
+factor and sums them up before the shuffle, so what travels is one row per task,
+group and factor, however long the table is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterspark import config as C
@@ -47,10 +47,6 @@ IMPACT_COLUMNS = (
 BASELINE = "Baseline"
 RAISED = "Demand +5%"
 
-# Most scenarios evaluated in one pass over the mart; longer lists are
-# processed in chunks of this size and the results unioned.
-SCENARIOS_PER_PASS = 32
-
 
 def _share(flag_col: Column) -> Column:
     return F.avg(flag_col.cast("double"))
@@ -135,79 +131,31 @@ def location_impact(scenario: DataFrame) -> DataFrame:
     )
 
 
-def scenario_list(scenarios: DataFrame, limit: int = 10_000) -> list[tuple[str, float]]:
-    """The (scenario, factor) parameter list, checked to be a short list."""
-    rows = scenarios.select("scenario", F.col("factor").cast("double")).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} demand scenarios; split the scenario table")
-    return [(r[0], r[1]) for r in rows]
-
-
-def _chunks(items: Sequence, size: int):
-    for i in range(0, len(items), size):
-        yield items[i : i + size]
-
+def _scenario_grid(location_day: DataFrame, scenarios: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Measures per group and listed factor, with the change against Baseline.
 
-def _grid_pass(location_day: DataFrame, params: Sequence[tuple[str, float]],
-               keys: Sequence[str], with_util: bool, baseline: int | None) -> DataFrame:
-    """One aggregation over the mart measuring every factor in ``params``.
-
-    ``baseline`` is the position of the Baseline scenario in ``params``; the
-    changes are taken against its shares, within the same group.
+    The factors reach the mart as one row holding them all.
     """
-    aggs = []
-    for i, (_, f) in enumerate(params):
-        util = projected_utilization(f)
-        if with_util:
-            aggs.append(F.avg(util).alias(f"u{i}"))
-        aggs.append(_share(flag(util >= C.NEAR_FULL)).alias(f"n{i}"))
-        aggs.append(_share(flag(util > C.OVER_CAPACITY)).alias(f"o{i}"))
-    grouped = location_day.groupBy(*keys).agg(*aggs) if keys else location_day.agg(*aggs)
-    null = F.lit(None).cast("double")
-    rows = []
-    for i, (name, f) in enumerate(params):
-        fields = [F.lit(name).alias("scenario"), F.lit(f).alias("factor")]
-        if with_util:
-            fields.append(F.col(f"u{i}").alias("avg_util"))
-        fields += [
-            F.col(f"n{i}").alias("near_full"),
-            F.col(f"o{i}").alias("overcap"),
-            (F.col(f"n{i}") - F.col(f"n{baseline}") if baseline is not None else null).alias(
-                "delta_near_full"
-            ),
-            (F.col(f"o{i}") - F.col(f"o{baseline}") if baseline is not None else null).alias(
-                "delta_overcap"
-            ),
-        ]
-        rows.append(F.struct(*fields))
-    return grouped.select(*keys, F.inline(F.array(*rows)))
-
-
-def _scenario_grid(location_day: DataFrame, scenarios: DataFrame, keys: Sequence[str],
-                   with_util: bool) -> DataFrame:
-    params = scenario_list(scenarios)
-    base = next((p for p in params if p[0] == BASELINE), None)
-    passes = []
-    for chunk in _chunks(params, SCENARIOS_PER_PASS):
-        chunk = list(chunk)
-        borrowed = base is not None and base not in chunk
-        if borrowed:
-            # Each pass measures the baseline too, so changes need no join.
-            chunk.append(base)
-        position = chunk.index(base) if base is not None else None
-        part = _grid_pass(location_day, chunk, keys, with_util, position)
-        if borrowed:
-            part = part.where(F.col("scenario") != BASELINE)
-        passes.append(part)
-    out = passes[0]
-    for p in passes[1:]:
-        out = out.unionByName(p)
-    return out
+    listed = F.collect_list(F.struct("scenario", F.col("factor").cast("double").alias("factor")))
+    days = location_day.select(*keys, "occupied_sum", "actual_sum").crossJoin(scenarios.agg(listed.alias("listed")))
+    each = days.select(*keys, "occupied_sum", "actual_sum", F.inline("listed"))
+    util = projected_utilization(F.col("factor"))
+    grid = each.groupBy(*keys, "scenario", "factor").agg(
+        F.avg(util).alias("avg_util"),
+        _share(flag(util >= C.NEAR_FULL)).alias("near_full"),
+        _share(flag(util > C.OVER_CAPACITY)).alias("overcap"),
+    )
+    group = Window.partitionBy(*keys)
+    baseline = lambda c: F.max(F.when(F.col("scenario") == BASELINE, F.col(c))).over(group)
+    return grid.withColumns({
+        "delta_near_full": F.col("near_full") - baseline("near_full"),
+        "delta_overcap": F.col("overcap") - baseline("overcap"),
+    })
 
 
 def demand_scenario_grid(location_day: DataFrame, scenarios: DataFrame) -> DataFrame:
     """System-wide impact of every listed demand factor, with changes against Baseline."""
-    grid = _scenario_grid(location_day, scenarios, (), with_util=True)
+    grid = _scenario_grid(location_day, scenarios, ())
     return grid.select(
         "scenario",
         "factor",
@@ -221,7 +169,7 @@ def demand_scenario_grid(location_day: DataFrame, scenarios: DataFrame) -> DataF
 
 def location_scenario_grid(location_day: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Per location and demand factor: near-full and over-capacity shares and their change."""
-    grid = _scenario_grid(location_day, scenarios, (C.LOCATION,), with_util=False)
+    grid = _scenario_grid(location_day, scenarios, (C.LOCATION,))
     return grid.select(
         C.LOCATION,
         "scenario",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterspark import config as C
+from shelterspark.functions import worksheet_columns
 
 DATA_SHEET = 0
 
@@ -22,7 +23,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _first_sheet_rows(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    data = rows.where(F.col("sheet_index") == DATA_SHEET)
+    data = rows.where(F.col("sheet_index") == DATA_SHEET).select("file_id", C.SOURCE_ROW, *worksheet_columns(rows))
     files = deliveries.select(
         "file_id",
         C.SOURCE_FILE,
@@ -33,7 +34,7 @@ def _first_sheet_rows(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     # time only when the delivery log is measured to be small.
     return data.join(files, "file_id").select(
         "file_id",
-        *[F.col(c).cast("string").alias(c) for c in C.WORKSHEET_COLUMNS],
+        *C.WORKSHEET_COLUMNS,
         C.INGESTION_TIME,
         C.LOAD_ID,
         C.SOURCE_FILE,
