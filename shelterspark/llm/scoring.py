@@ -33,6 +33,8 @@ FREQUENT = 1 << 17
 # Each document gives the attention model up to this many windows to learn from.
 TRAIN_WINDOWS = 4
 TRAIN_BATCH, RATE = 16, 0.1
+# Weights are averaged in parts of this many numbers, each over all trainers.
+PART = 4096
 SUBWORDS = 50_257
 END_WORD, END_ID = b" ", np.array([SUBWORDS - 1], np.uint32).tobytes()
 
@@ -107,24 +109,27 @@ def train(training: DataFrame, vocabulary: attention.Vocabulary, definition: str
                 attention.train_step(model, speed, vocabulary.unit[part[:, :-1]], vocabulary.cls[part[:, 1:]], RATE)
             seen += len(ids)
         if seen:
-            weights = [w.astype(np.float64).ravel() * seen for w in model]
+            flat = np.concatenate([w.ravel() for w in model])
+            parts = [flat[at : at + PART].tobytes() for at in range(0, len(flat), PART)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(model))), pa.array([seen] * len(model)), pa.array([w.tobytes() for w in weights])],
-                ["part", "seen", "total"],
+                [pa.array(range(len(parts))), pa.array([seen] * len(parts)), pa.array(parts)], ["part", "seen", "weights"]
             )
 
     def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(t.as_py()) for t in parts["total"])
-        return pa.table({"part": parts["part"][:1], "total": pa.array([(total / sum(parts["seen"].to_pylist())).tobytes()])})
+        seen = parts["seen"].to_numpy()
+        mean = sum(n / seen.sum() * np.frombuffer(w.as_py(), np.float32) for n, w in zip(seen, parts["weights"]))
+        return pa.table({"part": parts["part"][:1], "weights": pa.array([mean.astype(np.float32).tobytes()])})
 
     ids = arrow_function(window, "array<long>")(utf8("text"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)))
     trainers = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     windows = training.select(ids.alias("ids")).where(F.size("ids") > 0).repartition(trainers)
-    fitted = windows.mapInArrow(fit, "part long, seen long, total binary").groupBy("part").applyInArrow(add, "part long, total binary")
-    model = attention.new_model(vocabulary)
-    for row in fitted.collect():
-        model[row.part] = np.frombuffer(row.total).astype(np.float32).reshape(attention.SHAPES[row.part])
-    return model
+    fitted = windows.mapInArrow(fit, "part long, seen long, weights binary").groupBy("part").applyInArrow(add, "part long, weights binary")
+    parts = [row.weights for row in sorted(fitted.collect(), key=lambda row: row.part)]
+    if not parts:
+        return attention.new_model(vocabulary)
+    sizes = [int(np.prod(shape)) for shape in attention.SHAPES]
+    flat = np.split(np.frombuffer(b"".join(parts), np.float32), np.cumsum(sizes)[:-1])
+    return [w.reshape(shape) for w, shape in zip(flat, attention.SHAPES)]
 
 
 def scores(text: str, model: list, vocabulary: attention.Vocabulary, frequent: tuple, tokens: int, definition: str) -> Column:
