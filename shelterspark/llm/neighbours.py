@@ -22,7 +22,8 @@ from shelterspark.llm.common import arrow_function, table
 NEAREST = 20
 # The partitions are learned from at most this many vectors; all are indexed.
 SAMPLE = 8192
-PART_ROWS, MAX_PARTS = 1500, 128
+# Their number is fixed, so that a query's partial results do not grow with the table.
+PARTS = 16
 GRAPH_NEIGHBOURS = 16
 # Queries go to as many parts as find this share of neighbours in the sample.
 SAMPLE_RECALL = 0.94
@@ -180,7 +181,7 @@ def nearest(vectors: DataFrame, is_query: Column) -> DataFrame:
     length = Counter(map(len, sample)).most_common(1)[0][0] if len(sample) else 1
     rows = rows.where(F.size("vector") == length)
     x = np.array([v for v in sample if len(v) == length], np.float64).reshape(-1, length)
-    router = fit_router(x, min(MAX_PARTS, rows.count() // PART_ROWS))
+    router = fit_router(x, PARTS)
 
     def route(data: pa.Array) -> pa.Array:
         order = router.order(matrix(data))[:, : router.probes]
