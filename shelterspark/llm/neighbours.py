@@ -49,8 +49,8 @@ class Router:
 def sample_graph(x: np.ndarray, neighbours: int) -> np.ndarray:
     """Each row's neighbours by inner product, without itself."""
     found = []
-    for at in range(0, len(x), 1024):
-        scores = x[at : at + 1024] @ x.T
+    for at in range(0, len(x), 128):
+        scores = x[at : at + 128] @ x.T
         scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
         found.append(np.argsort(-scores, axis=1, kind="stable")[:, :neighbours])
     return np.concatenate(found)
