@@ -64,28 +64,34 @@ def attend(model: list[np.ndarray], units: np.ndarray) -> tuple[np.ndarray, np.n
     return weights, weights @ value[units] + direct[units]
 
 
-def train_step(model: list[np.ndarray], speed: list[np.ndarray], units: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """One Adagrad step on windows of units and the classes that follow each position."""
+def train_step(
+    model: list[np.ndarray], speed: list[np.ndarray], units: np.ndarray, classes: np.ndarray, learnt: np.ndarray, rate: float
+) -> None:
+    """One Adagrad step on windows of units and the classes that follow each position.
+
+    Only positions where ``learnt`` is true count; the others are context.
+    """
     query, key, value, _, out, bias, _ = model
     weights, hidden = attend(model, units)
+    hidden, wanted = hidden[learnt], classes[learnt]
     error = softmax(hidden @ out + bias)
-    np.put_along_axis(error, classes[..., None], np.take_along_axis(error, classes[..., None], 2) - 1, 2)
-    error /= np.float32(classes.size)
-    back = error @ out.T
+    error[np.arange(len(wanted)), wanted] -= 1
+    error /= np.float32(max(1, len(wanted)))
+    back = np.zeros((*units.shape, WIDTH), np.float32)
+    back[learnt] = error @ out.T
     d_weights = back @ value[units].transpose(0, 2, 1)
     d_scores = weights * (d_weights - (d_weights * weights).sum(axis=-1, keepdims=True))
     scaled = d_scores / np.float32(WIDTH**0.5)
     rows = (scaled @ key[units], scaled.transpose(0, 2, 1) @ query[units], weights.transpose(0, 2, 1) @ back, back)
-    used, where = np.unique(units, return_inverse=True)
-    for i, gradient in enumerate(rows):
-        total = np.zeros((len(used), WIDTH), np.float32)
-        np.add.at(total, where.ravel(), gradient.reshape(-1, WIDTH))
+    order = np.argsort(units, axis=None)
+    used, first = np.unique(units.ravel()[order], return_index=True)
+    totals = np.add.reduceat(np.concatenate(rows, axis=2).reshape(-1, 4 * WIDTH)[order], first)
+    for i, total in enumerate(np.split(totals, 4, axis=1)):
         speed[i][used] += total**2
         model[i][used] -= rate * total / np.sqrt(speed[i][used] + 1e-8)
     lag = lags(CONTEXT)
     by_lag = np.bincount(lag[lag >= 0], d_scores.sum(axis=0)[lag >= 0], minlength=CONTEXT)
-    flat = hidden.reshape(-1, WIDTH).T @ error.reshape(-1, CLASSES)
-    for i, gradient in ((4, flat), (5, error.sum(axis=(0, 1))), (6, by_lag)):
+    for i, gradient in ((4, hidden.T @ error), (5, error.sum(axis=0)), (6, by_lag)):
         speed[i] += gradient**2
         model[i] -= (rate * gradient / np.sqrt(speed[i] + 1e-8)).astype(np.float32)
 

@@ -1,13 +1,15 @@
 """Language-model scores of documents, beside a plain word model.
 
-The corpus is counted once: every word for the word model, every subword for the
-vocabulary of the attention model.  That model then learns from a few windows of
-every training document, in as many tasks as a shuffle has, whose weights are
-averaged.  Last, every document is scored whole.
+The corpus is counted once: every word for the word model, and the subwords of its
+distinct words for the vocabulary of the attention model.  That model then learns
+from windows of every training document, in as many tasks as a shuffle has, whose
+weights are averaged.  Last, every document is scored whole.
 
 The attention model spells words out.  As most running text repeats well-known
-words, each frequent word keeps its share of the corpus less one occurrence, and
-the spelling shares out all that is left.  This is again a proper distribution.
+words, each known word keeps its share of the corpus less a discount, and the
+spelling shares out what the discounts leave.  This is again a proper
+distribution.  Spelling is learnt from words that are rare themselves, as these are
+most like the words still unseen.
 """
 
 from __future__ import annotations
@@ -15,15 +17,17 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterspark.llm import attention
-from shelterspark.llm.common import WordKeys, arrow_function, stored, table, utf8
+from shelterspark.llm.common import arrow_function, stored, table, utf8
 from shelterspark.llm.subwords import LETTERS, SubwordEncoder
 from shelterspark.llm.token_counts import read_definition
 
@@ -31,8 +35,10 @@ LETTERS_ONLY = re.compile(f" [{LETTERS}]+").fullmatch
 # Counts of this many words travel with the tasks; the others are joined.
 FREQUENT = 1 << 17
 # Each document gives the attention model up to this many windows to learn from.
-TRAIN_WINDOWS = 4
+TRAIN_WINDOWS = 2
 TRAIN_BATCH, RATE = 16, 0.1
+# Words that a task counts before it passes them on, which bounds its memory.
+DISTINCT = 1 << 18
 # Weights are averaged in parts of this many numbers, each over all trainers.
 PART = 4096
 SUBWORDS = 50_257
@@ -57,56 +63,98 @@ class WordIds(dict):
         ids = self[word] = array("I", self.encoder.fast.encode_ordinary(text)).tobytes() if plain else self.encoder.encode(text)
         return ids
 
+    def text(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text with its end, and how many each word has."""
+        parts = [*map(self.__getitem__, words), END_ID]
+        return np.frombuffer(b"".join(parts), np.uint32).astype(np.int64), np.fromiter(map(len, parts), np.int64) // 4
+
+
+class FrequentCounts(dict):
+    """How often words occur in the corpus, 0 for all but the frequent ones."""
+
+    LIMIT = 1 << 19
+
+    def __init__(self, counts: dict[int, int]):
+        super().__init__()
+        self.counts = counts
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.LIMIT:
+            self.clear()
+        n = self[word] = self.counts.get(word_key(word), 0)
+        return n
+
     def text(self, words: list[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join([*map(self.__getitem__, words), END_ID]), np.uint32).astype(np.int64)
+        return np.fromiter(map(self.__getitem__, [*words, END_WORD]), np.int64, len(words) + 1)
+
+
+def word_key(word: bytes) -> int:
+    key = xxhash.xxh64_intdigest(word)
+    return key - (1 << 64) if key >> 63 else key
 
 
 def corpus_counts(training: DataFrame, definition: str) -> DataFrame:
-    """How often each word key (``subword`` false) and each subword id (true) occurs in ``text``."""
+    """How often each word key (``subword`` false) occurs in ``text``, and each subword id (true) in its distinct words.
+
+    A task adds up ``DISTINCT`` words at a time, and counts the subwords of each of them once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, subwords = WordKeys(), WordIds(definition), np.zeros(SUBWORDS, np.int64)
-        rows = lambda subword, key, n: pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(key), subword)), pa.array(key.astype(np.int64)), pa.array(n)], ["subword", "key", "n"]
-        )
+        ids, words = WordIds(definition), Counter()
+
+        def rows(subword: bool, keys: list[int], n: list[int]) -> pa.RecordBatch:
+            columns = [pa.array([subword] * len(keys), pa.bool_()), pa.array(keys, pa.int64()), pa.array(n, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["subword", "key", "n"])
+
+        def added_up() -> Iterator[pa.RecordBatch]:
+            yield rows(False, list(map(word_key, words)), list(words.values()))
+            found, n = np.unique(ids.text([w for w in words if w != END_WORD])[0], return_counts=True)
+            yield rows(True, found.tolist(), n.tolist())
+            words.clear()
+
         for batch in batches:
-            found = []
             for data in batch.column(0).to_pylist():
-                words = data.lower().split()
-                subwords += np.bincount(ids.text(words), minlength=SUBWORDS)
-                words.append(END_WORD)
-                found.append(np.fromiter(map(keys.__getitem__, words), np.uint64, len(words)))
-            if found:
-                yield rows(False, *np.unique(np.concatenate(found).view(np.int64), return_counts=True))
-        yield rows(True, np.arange(SUBWORDS), subwords)
+                words.update(data.lower().split())
+                words[END_WORD] += 1
+                if len(words) >= DISTINCT:
+                    yield from added_up()
+        if words:
+            yield from added_up()
 
     counts = training.select(utf8("text").alias("text")).mapInArrow(count, "subword boolean, key long, n long")
-    return counts.groupBy("subword", "key").agg(F.sum("n").alias("n")).where("n > 0")
+    return counts.groupBy("subword", "key").agg(F.sum("n").alias("n"))
+
 
+def train(training: DataFrame, vocabulary: attention.Vocabulary, frequent: dict[int, int], definition: str) -> list[np.ndarray]:
+    """The attention model, fitted to windows from a hashed place in every document.
 
-def train(training: DataFrame, vocabulary: attention.Vocabulary, definition: str) -> list[np.ndarray]:
-    """The attention model, fitted to windows from a hashed place in every document."""
+    It learns to spell words that are not ``frequent`` or occur once; the others are context.
+    """
     size = attention.CONTEXT + 1
 
     def window(texts: pa.Array, places: pa.Array) -> pa.Array:
-        ids, rows = WordIds(definition), []
+        ids, counts, rows, learnt = WordIds(definition), FrequentCounts(frequent), [], []
         for data, place in zip(texts.to_pylist(), places.to_pylist()):
             words = data.lower().split()
             start = place % max(1, len(words) - size * TRAIN_WINDOWS)
-            found = ids.text(words[start : start + size * TRAIN_WINDOWS])
+            words = words[start : start + size * TRAIN_WINDOWS]
+            found, lengths = ids.text(words)
+            rare = np.repeat(counts.text(words) < 2, lengths)
             if not start:  # the end token opens the text
-                found = np.concatenate([found[-1:], found])
-            rows.append(found[: min(TRAIN_WINDOWS, len(found) // size) * size])
-        return pa.array(rows, pa.list_(pa.int64()))
+                found, rare = np.roll(found, 1), np.roll(rare, 1)
+            whole = min(TRAIN_WINDOWS, len(found) // size) * size
+            rows.append(found[:whole])
+            learnt.append(rare[:whole])
+        return pa.StructArray.from_arrays([pa.array(rows, pa.list_(pa.int64())), pa.array(learnt, pa.list_(pa.bool_()))], ["ids", "learnt"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = attention.new_model(vocabulary)
         speed, seen = [np.zeros(s, np.float32) for s in attention.SHAPES], 0
         for batch in batches:
-            ids = batch.column(0).flatten().to_numpy().reshape(-1, size)
+            ids, learnt = (c.flatten().to_numpy(zero_copy_only=False).reshape(-1, size) for c in batch.columns)
             for at in range(0, len(ids), TRAIN_BATCH):
-                part = ids[at : at + TRAIN_BATCH]
-                attention.train_step(model, speed, vocabulary.unit[part[:, :-1]], vocabulary.cls[part[:, 1:]], RATE)
+                part, rare = ids[at : at + TRAIN_BATCH], learnt[at : at + TRAIN_BATCH, 1:]
+                attention.train_step(model, speed, vocabulary.unit[part[:, :-1]], vocabulary.cls[part[:, 1:]], rare, RATE)
             seen += len(ids)
         if seen:
             flat = np.concatenate([w.ravel() for w in model])
@@ -120,9 +168,9 @@ def train(training: DataFrame, vocabulary: attention.Vocabulary, definition: str
         mean = sum(n / seen.sum() * np.frombuffer(w.as_py(), np.float32) for n, w in zip(seen, parts["weights"]))
         return pa.table({"part": parts["part"][:1], "weights": pa.array([mean.astype(np.float32).tobytes()])})
 
-    ids = arrow_function(window, "array<long>")(utf8("text"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)))
+    found = arrow_function(window, "struct<ids:array<long>,learnt:array<boolean>>")(utf8("text"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)))
     trainers = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    windows = training.select(ids.alias("ids")).where(F.size("ids") > 0).repartition(trainers)
+    windows = training.select(found.alias("found")).select("found.*").where(F.size("ids") > 0).repartition(trainers)
     fitted = windows.mapInArrow(fit, "part long, seen long, weights binary").groupBy("part").applyInArrow(add, "part long, weights binary")
     parts = [row.weights for row in sorted(fitted.collect(), key=lambda row: row.part)]
     if not parts:
@@ -132,39 +180,39 @@ def train(training: DataFrame, vocabulary: attention.Vocabulary, definition: str
     return [w.reshape(shape) for w, shape in zip(flat, attention.SHAPES)]
 
 
-def scores(text: str, model: list, vocabulary: attention.Vocabulary, frequent: tuple, tokens: int, definition: str) -> Column:
-    """The score of a text column, its words, and the counts of all but the frequent ones.
+def scores(
+    text: str, model: list, vocabulary: attention.Vocabulary, frequent: dict[int, int], tokens: int, discount: float, left: float, definition: str
+) -> Column:
+    """The score of a text column, its number of tokens, and what is known of its frequent words.
 
-    ``frequent`` holds word keys in order and their counts among all ``tokens``.
+    Other words count as unseen here; ``rare`` lists them with the log-probability of each.
+    ``left`` is the share of the corpus that discounts leave to spelling.
     """
-    known, counts = frequent
-    shares = np.maximum(counts - 1, 0) / max(1, tokens)
-    left = np.log(1 - shares.sum())
 
     def work(texts: pa.Array) -> pa.Array:
-        keys, ids, rows = WordKeys(), WordIds(definition), []
+        ids, known, rows = WordIds(definition), FrequentCounts(frequent), []
         for data in texts.to_pylist():
             words = data.lower().split()
-            spelling = attention.log_probabilities(model, vocabulary, ids.text(words))
-            lengths = np.fromiter((len(ids[w]) // 4 for w in words), np.int64, len(words))
-            spelled = np.add.reduceat(spelling, np.concatenate([[0], np.cumsum(lengths)]))
+            subwords, lengths = ids.text(words)
+            spelling = attention.log_probabilities(model, vocabulary, subwords)
+            found = np.log(left) + np.add.reduceat(spelling, np.cumsum(lengths) - lengths)
+            counts = known.text(words)
+            hit = counts > 0
+            rare = np.flatnonzero(~hit)
             words.append(END_WORD)
-            found, which, n = np.unique(
-                np.fromiter(map(keys.__getitem__, words), np.uint64, len(words)).view(np.int64),
-                return_inverse=True, return_counts=True,
-            )
-            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-            hit = known[at] == found
-            with np.errstate(divide="ignore"):
-                remembered = np.log(np.where(hit, shares[at], 0.0))[which]
-            score = float(np.logaddexp(left + spelled, remembered).sum() / np.log(10))
-            base = float((n[hit] * np.log10(counts[at[hit]] + 1)).sum())
-            rows.append((score, len(words), int(n[hit].sum()), base, found[~hit], n[~hit]))
-        names = ["score", "n_tokens", "n_frequent", "frequent_base", "rare", "rare_n"]
-        kinds = [pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            rows.append((
+                (found[~hit].sum() + np.logaddexp(found[hit], np.log((counts[hit] - discount) / max(1, tokens))).sum()) / np.log(10),
+                len(words),
+                int(hit.sum()),
+                np.log10(counts[hit] + 1).sum(),
+                [word_key(words[i]) for i in rare],
+                found[rare],
+            ))
+        names = ["score", "n_tokens", "n_frequent", "frequent_base", "rare", "rare_spelled"]
+        kinds = [pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.float64())]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    kind = "struct<score:double,n_tokens:long,n_frequent:long,frequent_base:double,rare:array<long>,rare_n:array<long>>"
+    kind = "struct<score:double,n_tokens:long,n_frequent:long,frequent_base:double,rare:array<long>,rare_spelled:array<double>>"
     return arrow_function(work, kind)(utf8(text))
 
 
@@ -184,16 +232,26 @@ def scored(docs: DataFrame, held_out: Column, tokenizer_path: str) -> DataFrame:
     subwords[found.key] = found.n
     vocabulary = attention.Vocabulary(subwords)
     words = counts.where("not subword").select("key", "n")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas().sort_values("key")
-    frequent = (top.key.to_numpy(), top.n.to_numpy()) if len(top) else (np.array([0]), np.array([0]))
-    model = train(training, vocabulary, definition)
-
-    each = rows.select("doc_id", "held_out", scores("text", model, vocabulary, frequent, total.tokens, definition).alias("s"))
+    total = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct"),
+        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"),
+    ).first()
+    # The usual estimate of how much a word's count overstates it.
+    discount = (total.once + 1) / (total.once + 2 * total.twice + 2)
+    left = discount * total.distinct / total.tokens if total.tokens else 1.0
+    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
+    frequent = dict(zip(top.key.tolist(), top.n.tolist()))
+    model = train(training, vocabulary, frequent, definition)
+
+    score = scores("text", model, vocabulary, frequent, total.tokens, discount, left, definition)
+    each = rows.select("doc_id", "held_out", score.alias("s"))
     each = stored(each.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "s.*"), "scores")
-    rare = each.select("row", F.explode(F.arrays_zip("rare", "rare_n")).alias("w")).select("row", F.col("w.rare").alias("key"), "w.rare_n")
+    rare = each.select("row", F.explode(F.arrays_zip("rare", "rare_spelled")).alias("w")).select("row", F.col("w.rare").alias("key"), "w.rare_spelled")
+    # What a word's own share adds to the log-probability of spelling it.
+    spelled, share = F.col("rare_spelled"), F.log((F.col("n") - discount) / max(1, total.tokens))
+    gain = F.greatest(spelled, share) + F.log1p(F.exp(-F.abs(spelled - share))) - spelled
     rare = rare.join(words, "key").groupBy("row").agg(
-        F.sum("rare_n").alias("n_rare"), F.sum(F.col("rare_n") * F.log10(F.col("n") + 1)).alias("rare_base")
+        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base"), F.sum(gain / np.log(10).item()).alias("rare_gain")
     )
     norm = float(np.log10(total.tokens + total.distinct + 1))
     zero = lambda c: F.coalesce(c, F.lit(0))
@@ -201,10 +259,10 @@ def scored(docs: DataFrame, held_out: Column, tokenizer_path: str) -> DataFrame:
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_frequent") * F.lit(len(top) > 0).cast("long") + zero("n_rare")).alias("n_known"),
+        (F.col("n_frequent") + zero("n_rare")).alias("n_known"),
         F.lit(total.tokens).cast("long").alias("train_tokens"),
         (F.col("frequent_base") + zero("rare_base") - F.col("n_tokens") * norm).alias("base_score"),
-        "score",
+        (F.col("score") + zero("rare_gain")).alias("score"),
     )
 
 

@@ -60,7 +60,7 @@ def test_gradients_lower_the_loss(vocabulary):
     before = attention.log_probabilities(model, vocabulary, ids).sum()
     windows = np.lib.stride_tricks.sliding_window_view(ids, attention.CONTEXT + 1)[:64]
     for _ in range(60):
-        attention.train_step(model, speed, vocabulary.unit[windows[:, :-1]], vocabulary.cls[windows[:, 1:]], 0.1)
+        attention.train_step(model, speed, vocabulary.unit[windows[:, :-1]], vocabulary.cls[windows[:, 1:]], np.ones((64, attention.CONTEXT), bool), 0.1)
     assert attention.log_probabilities(model, vocabulary, ids).sum() > 0.6 * before
 
 
