@@ -16,7 +16,7 @@ WIDTH = 16
 NAMES = ("query", "key", "value", "direct", "out", "bias", "distance")
 SHAPES = ((UNITS + 1, WIDTH),) * 4 + ((WIDTH, CLASSES), (CLASSES,), (CONTEXT,))
 # Windows scored at once, which bounds the memory that a long text takes.
-BLOCK = 512
+BLOCK = 128
 
 
 class Vocabulary:
@@ -103,32 +103,33 @@ def log_probabilities(model: list[np.ndarray], vocabulary: Vocabulary, ids: np.n
     id is scored once and sees at least ``CONTEXT - STRIDE`` positions before it, or all.
     """
     query, key, value, direct, out, bias, distance = model
-    total = vocabulary.within[ids].copy()
+    total = vocabulary.within[ids] + bias[vocabulary.cls[ids]]
     blocks = -(-len(ids) // STRIDE)
     units = np.full(CONTEXT - STRIDE + blocks * STRIDE, UNITS, np.int64)
     units[CONTEXT - STRIDE] = vocabulary.unit[ids[-1]]
     units[CONTEXT - STRIDE + 1 : CONTEXT - STRIDE + len(ids)] = vocabulary.unit[ids[:-1]]
     classes, lag = vocabulary.cls[ids], lags(STRIDE)
     near = np.where(lag >= 0, distance[np.maximum(lag, 0)], np.float32(-1e9))
-    out, ones = np.vstack([out, bias]), np.ones((CLASSES, 1), np.float32)
-    value = np.hstack([value, np.ones((UNITS + 1, 1), np.float32)])  # the last column sums the weights up
+    windows = lambda rows: np.lib.stride_tricks.sliding_window_view(rows, CONTEXT, 0)[::STRIDE]
+    # One array serves all blocks, as fresh memory costs more than the sums in it.
+    room = np.empty((min(blocks, BLOCK) * STRIDE, CLASSES), np.float32)
+    shares, scale = np.exp(bias), np.float32(WIDTH**-0.5)
     for at in range(0, blocks, BLOCK):
         part = units[at * STRIDE : (at + BLOCK) * STRIDE + CONTEXT - STRIDE]
-        windows = lambda rows: np.lib.stride_tricks.sliding_window_view(rows, CONTEXT, 0)[::STRIDE]
         last = part[CONTEXT - STRIDE :]
-        scores = (query.take(last, 0) / np.float32(WIDTH**0.5)).reshape(-1, STRIDE, WIDTH) @ windows(key.take(part, 0))
+        scores = (query.take(last, 0) * scale).reshape(-1, STRIDE, WIDTH) @ windows(key.take(part, 0))
         scores += near
         if not at:
             scores[0, :, : CONTEXT - STRIDE] = -1e9
         weights = np.exp(_safe(scores), out=scores)
-        seen = (weights @ windows(value.take(part, 0)).transpose(0, 2, 1)).reshape(-1, WIDTH + 1)
-        hidden = np.ones_like(seen)
-        hidden[:, :WIDTH] = seen[:, :WIDTH] / seen[:, WIDTH:] + direct.take(last, 0)
+        weights /= weights.sum(axis=2, keepdims=True)
+        hidden = (weights @ windows(value.take(part, 0)).transpose(0, 2, 1)).reshape(-1, WIDTH)
+        hidden += direct.take(last, 0)
         wanted = classes[at * STRIDE : (at + BLOCK) * STRIDE]
-        logits = _safe(hidden[: len(wanted)] @ out)
+        logits = _safe(np.matmul(hidden[: len(wanted)], out, out=room[: len(wanted)]))
         place = slice(at * STRIDE, at * STRIDE + len(wanted))
         total[place] += logits[np.arange(len(wanted)), wanted]
-        total[place] -= np.log(np.exp(logits, out=logits) @ ones)[:, 0]
+        total[place] -= np.log(np.exp(logits, out=logits) @ shares)
     return total
 
 
