@@ -25,6 +25,7 @@ from shelterspark.functions import (
     null_if_missing,
     parse_date,
     parse_number,
+    parse_timestamp,
     safe_div,
     strip_text,
     worksheet_columns,
@@ -51,6 +52,9 @@ SILVER_COLUMNS = C.STANDARD_COLUMNS + SILVER_FLAGS + (
     "full_flag",
 )
 
+# Parts in which the reports of one key are ranked before their winners meet.
+KEY_SPLITS = 1024
+
 # Flags whose share is reported by the quality report.
 QUALITY_FLAGS = (
     "is_duplicate",
@@ -119,7 +123,7 @@ def standardize_returns(bronze: DataFrame) -> DataFrame:
     for c in _STRIPPED:
         cleaned[c] = strip_text(cleaned[c])
     lineage = [
-        F.col(C.INGESTION_TIME).cast("timestamp").alias(C.INGESTION_TIME),
+        parse_timestamp(C.INGESTION_TIME).alias(C.INGESTION_TIME),
         F.col(C.LOAD_ID).cast("string").alias(C.LOAD_ID),
         F.col(C.SOURCE_FILE).cast("string").alias(C.SOURCE_FILE),
         F.col(C.SOURCE_ROW).cast("bigint").alias(C.SOURCE_ROW),
@@ -142,11 +146,17 @@ def mark_duplicates(standard: DataFrame) -> DataFrame:
 
     ``is_duplicate`` is false for exactly one row per business key (NULL keys
     match each other), the newest report, and true for the others.
+
+    Returns with unreadable dates share few keys, so a key's reports are first
+    ranked in up to ``KEY_SPLITS`` parts.  Only the winners of the parts then
+    meet, while the losers stay spread.
     """
-    rank = F.row_number().over(_key_window())
-    return standard.select(
-        *C.BUSINESS_KEY, *C.LINEAGE_COLUMNS, (rank > 1).alias("is_duplicate")
-    )
+    part = F.pmod(F.xxhash64(*C.LINEAGE_COLUMNS), F.lit(KEY_SPLITS)) + 1
+    ranked = standard.select(*C.BUSINESS_KEY, *C.LINEAGE_COLUMNS, part.alias("_part"))
+    rank = lambda: F.row_number().over(Window.partitionBy(*C.BUSINESS_KEY, "_part").orderBy(*survivor_order()))
+    ranked = ranked.withColumn("_lost", rank() > 1)
+    ranked = ranked.withColumn("_part", F.when(F.col("_lost"), F.col("_part")).otherwise(0))
+    return ranked.select(*C.BUSINESS_KEY, *C.LINEAGE_COLUMNS, (F.col("_lost") | (rank() > 1)).alias("is_duplicate"))
 
 
 def dedup_latest(standard: DataFrame) -> DataFrame:
@@ -187,22 +197,19 @@ def build_silver(bronze: DataFrame) -> DataFrame:
     return add_quality_measures(dedup_latest(standardize_returns(bronze)))
 
 
-def quality_report(silver: DataFrame, marked: DataFrame | None = None) -> DataFrame:
+def quality_report(silver: DataFrame, standard: DataFrame) -> DataFrame:
     """Row count and the share of silver rows carrying each quality flag.
 
-    ``duplicate_share_before_dedup`` is the share of standardized rows that
-    ``marked`` (the output of :func:`mark_duplicates`) flags as duplicates;
-    silver itself only holds survivors, so its own duplicate share is 0.
+    ``duplicate_share_before_dedup`` is the share of the ``standard`` rows that
+    did not survive into silver; silver's own duplicate share is 0.
     """
     shares = [F.avg(F.col(c).cast("double")).alias(c) for c in QUALITY_FLAGS]
     summary = silver.agg(F.count(F.lit(1)).alias("n_rows"), *shares)
-    if marked is None:
-        return summary.withColumn("duplicate_share_before_dedup", F.lit(None).cast("double"))
-    before = marked.agg(
-        F.avg(F.col("is_duplicate").cast("double")).alias("duplicate_share_before_dedup")
-    )
     # Both sides are single-row aggregates.
-    return summary.crossJoin(before)
+    before = standard.agg(F.count(F.lit(1)).alias("n_before"))
+    return summary.crossJoin(before).select(
+        "n_rows", *QUALITY_FLAGS, safe_div(F.col("n_before") - F.col("n_rows"), "n_before").alias("duplicate_share_before_dedup")
+    )
 
 
 def correction_audit(standard: DataFrame) -> DataFrame:

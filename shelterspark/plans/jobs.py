@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterspark import config as C
-from shelterspark.operators import cleaning, marts, reports, scenarios, scoring
+from shelterspark.operators import cleaning, history, marts, reports, scenarios, scoring, strain
 from shelterspark.plans.ingest import BronzeStore, ingest_workbooks, read_bronze
-from shelterspark.plans.pipeline import refresh_all_layers
+from shelterspark.plans.pipeline import Layers, location_day_job, refresh_all_layers, silver_job, system_day_job
 from shelterspark.plans.upsert import Stores, create_stores, read_location_day, read_silver, upsert
 from shelterspark.sources.layers import (
     ensure_checkpoint_dir,
@@ -62,7 +62,7 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.quality_report(silver(spark, folder), duplicates_marked(spark, folder))
+    return cleaning.quality_report(silver(spark, folder), standardized(spark, folder))
 
 
 def corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +164,7 @@ def approx_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classes(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.risk_classes(location_day(spark, folder))
+    return scoring.risk_classes(stored_location_day(spark, folder))
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +224,7 @@ def location_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report(spark: SparkSession, folder: str) -> DataFrame:
-    mart = location_day(spark, folder)
+    mart = stored_location_day(spark, folder)
     return reports.final_report(
         scoring.risk_classes(mart), scenarios.location_impact(scenarios.demand_scenario(mart))
     )
@@ -234,7 +234,36 @@ def sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.risk_class_sensitivity(report(spark, folder))
 
 
-# Jobs that maintain stored layers.  Each writes under a fresh folder of its
+def versions(spark: SparkSession, folder: str) -> DataFrame:
+    return history.silver_history(standardized(spark, folder))
+
+
+def overwritten(spark: SparkSession, folder: str) -> DataFrame:
+    return history.overwritten_programmes(standardized(spark, folder))
+
+
+def published_figures(spark: SparkSession, folder: str) -> DataFrame:
+    return history.published_figures_by_month(versions(spark, folder), read_table(spark, folder, DELIVERIES))
+
+
+def episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return strain.near_full_episodes(location_day_totals(spark, folder))
+
+
+def extra_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    return strain.extra_capacity_needed(location_day_totals(spark, folder), read_table(spark, folder, SCENARIOS))
+
+
+def loss_effect(spark: SparkSession, folder: str) -> DataFrame:
+    mart = stored_location_day(spark, folder)
+    return strain.capacity_loss_effect(mart, scoring.risk_classes(mart))
+
+
+def spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return strain.site_spelling_audit(location_day_totals(spark, folder))
+
+
+# Jobs that maintain stored layers.  Unless given a root, each writes under a fresh folder of its
 # own inside the session's shared folder (``spark.checkpoint.dir``) and
 # returns the stored result.
 
@@ -256,9 +285,28 @@ def all_layers(spark: SparkSession, folder: str, root: str | None = None) -> Dat
     return refresh_all_layers(spark, *_inputs(spark, folder), _fresh(spark, "layers", root))
 
 
+def stored_silver(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replace the silver table under ``root``, log its quality figures and return it."""
+    return silver_job(spark, bronze_rows(spark, folder), Layers(root or _fresh(spark, "layers", None)))
+
+
+def stored_location_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replace the location-day mart under ``root`` and return it.
+
+    Reports that use the mart several times start from it, so the rows are read
+    and deduplicated once.
+    """
+    return location_day_job(spark, silver(spark, folder), Layers(root or _fresh(spark, "layers", None)))
+
+
+def stored_system_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replace the system-day mart under ``root`` and return it."""
+    return system_day_job(spark, silver(spark, folder), Layers(root or _fresh(spark, "layers", None)))
+
+
 def exported_location_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Export the location-day mart as CSV and read the export back, typed."""
-    target = _fresh(spark, "location_day_csv", root)
+    target = f"{root.rstrip('/')}/location_day_csv" if root else _fresh(spark, "location_day_csv", None)
     mart = location_day(spark, folder)
     export_csv(mart, target)
     return read_csv_export(spark, target, mart.schema)

@@ -8,16 +8,18 @@ and are never rebuilt from a stale or partial input.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelterspark.operators.cleaning import build_silver, mark_duplicates, quality_report, \
-    standardize_returns
+from shelterspark.operators.cleaning import build_silver, quality_report, standardize_returns
 from shelterspark.operators.marts import build_location_day, build_system_day
 from shelterspark.plans.ingest import BronzeStore, ingest_workbooks, read_bronze
 from shelterspark.sources.layers import overwrite_layer, read_layer
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layers:
@@ -45,20 +47,25 @@ class Layers:
         return self._at("system_day")
 
 
-def silver_job(spark: SparkSession, layers: Layers) -> DataFrame:
-    """Rebuild silver from all committed bronze and report its quality figures."""
-    bronze = read_bronze(spark, BronzeStore(layers.bronze))
+def silver_job(spark: SparkSession, bronze: DataFrame, layers: Layers) -> DataFrame:
+    """Replace the silver table, log its quality figures and return the table."""
     overwrite_layer(build_silver(bronze), layers.silver)
     silver = read_layer(spark, layers.silver)
-    marked = mark_duplicates(standardize_returns(bronze))
-    return quality_report(silver, marked)
+    figures = quality_report(silver, standardize_returns(bronze)).first()
+    log.info("silver: %s", figures.asDict())
+    return silver
 
 
-def marts_job(spark: SparkSession, layers: Layers) -> None:
-    """Rebuild both marts from the stored silver table."""
-    silver = read_layer(spark, layers.silver)
+def location_day_job(spark: SparkSession, silver: DataFrame, layers: Layers) -> DataFrame:
+    """Replace the location-day mart and return it."""
     overwrite_layer(build_location_day(silver), layers.location_day)
+    return read_layer(spark, layers.location_day)
+
+
+def system_day_job(spark: SparkSession, silver: DataFrame, layers: Layers) -> DataFrame:
+    """Replace the system-day mart and return it."""
     overwrite_layer(build_system_day(silver), layers.system_day)
+    return read_layer(spark, layers.system_day)
 
 
 def refresh_all_layers(
@@ -67,14 +74,12 @@ def refresh_all_layers(
     """Append bronze, then replace silver and both marts; one row per layer with its size."""
     layers = Layers(root)
     ingest_workbooks(spark, rows, deliveries, layers.bronze)
-    bronze_rows = read_bronze(spark, BronzeStore(layers.bronze)).count()
-    silver = build_silver(read_bronze(spark, BronzeStore(layers.bronze)))
-    overwrite_layer(silver, layers.silver)
-    marts_job(spark, layers)
+    bronze = read_bronze(spark, BronzeStore(layers.bronze))
+    silver = silver_job(spark, bronze, layers)
     counts = [
-        ("bronze", bronze_rows),
-        ("silver", read_layer(spark, layers.silver).count()),
-        ("location_day", read_layer(spark, layers.location_day).count()),
-        ("system_day", read_layer(spark, layers.system_day).count()),
+        ("bronze", bronze.count()),
+        ("silver", silver.count()),
+        ("location_day", location_day_job(spark, silver, layers).count()),
+        ("system_day", system_day_job(spark, silver, layers).count()),
     ]
     return spark.createDataFrame(counts, "layer string, n_rows bigint")
