@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterspark import config as C
-from shelterspark.functions import safe_div
+from shelterspark.functions import clip, safe_div
 
 
 def near_full_episodes(location_day: DataFrame) -> DataFrame:
@@ -49,9 +49,11 @@ def capacity_loss_effect(location_day: DataFrame, classes: DataFrame) -> DataFra
     x, y = F.col("capacity_loss_rate"), F.col("utilization")
     days = location_day.select(C.LOCATION, x, y).where(x.isNotNull() & y.isNotNull())
     varies = lambda c: F.min(c) < F.max(c)
+    # Unlike ``corr``, this does not fail where a class has no variation.
+    correlation = safe_div(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return days.join(classes.select(C.LOCATION, "risk_type"), C.LOCATION).groupBy("risk_type").agg(
         F.count("*").alias("n_location_days"),
-        F.when(varies(x) & varies(y), F.corr(x, y)).alias("correlation"),
+        F.when(varies(x) & varies(y), clip(correlation, -1.0, 1.0)).alias("correlation"),
         F.when(varies(x), F.regr_slope(y, x)).alias("slope"),
     )
 

@@ -8,7 +8,7 @@ import pytest
 
 from shelterspark import config as C
 from shelterspark.operators import cleaning, marts
-from shelterspark.plans import ingest, upsert
+from shelterspark.plans import ingest, jobs, upsert
 from shelterspark.sources.layers import new_work_folder
 from shelterspark.sources.workbooks import read_table, stamp_lineage
 
@@ -56,3 +56,51 @@ def test_optional_worksheet_columns_may_be_absent(spark):
     assert (row[C.OCCUPIED], row[C.RATE], row.NOTES, row.is_rate_mismatch) == (20.0, None, None, False)
     with pytest.raises(ValueError, match=C.SECTOR):
         cleaning.build_silver(bronze.drop(C.SECTOR))
+
+
+def assert_same_rows(found, expected):
+    """Equal rows as often, with floats compared by their first twelve digits."""
+    round_up = lambda df: sorted(
+        [tuple(f"{v:.12g}" if isinstance(v, float) else v for v in r) for r in df.select(*expected.columns).collect()], key=str
+    )
+    assert found.dtypes == expected.dtypes and round_up(found) == round_up(expected)
+
+
+@pytest.fixture(params=["small", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.mark.parametrize(
+    "stored, rebuilt",
+    [
+        (jobs.stored_silver, jobs.silver),
+        (jobs.stored_location_day, jobs.location_day),
+        (jobs.stored_system_day, jobs.system_day),
+        (jobs.exported_location_day, jobs.location_day),
+    ],
+)
+def test_a_second_run_replaces_the_first(spark, small, odd, stored, rebuilt):
+    root = new_work_folder(spark, "layers")
+    stored(spark, odd, root)
+    assert_same_rows(stored(spark, small, root), rebuilt(spark, small))
+    assert len(os.listdir(root.removeprefix("file:"))) == 1
+
+
+@pytest.mark.parametrize(
+    "folded, rebuilt",
+    [(jobs.ingested_bronze, jobs.bronze_rows), (jobs.merged_silver, jobs.silver), (jobs.incremental_location_day, jobs.location_day)],
+)
+def test_deliveries_folded_in_equal_a_rebuild(spark, folder, folded, rebuilt):
+    assert_same_rows(folded(spark, folder), rebuilt(spark, folder))
+
+
+def test_all_layers_are_counted(spark, folder):
+    counts = {r.layer: r.n_rows for r in jobs.all_layers(spark, folder).collect()}
+    jobs_of = {"bronze": jobs.bronze_rows, "silver": jobs.silver, "location_day": jobs.location_day, "system_day": jobs.system_day}
+    assert counts == {name: job(spark, folder).count() for name, job in jobs_of.items()}
+
+
+def test_reports_read_the_returns_once(spark, small):
+    for job in (jobs.classes, jobs.report, jobs.loss_effect):
+        assert not any("occupancy_rows" in path for path in job(spark, small).inputFiles())
