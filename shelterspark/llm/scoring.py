@@ -10,6 +10,9 @@ words, each known word keeps its share of the corpus less a discount, and the
 spelling shares out what the discounts leave.  This is again a proper
 distribution.  Spelling is learnt from words that are rare themselves, as these are
 most like the words still unseen.
+
+Texts also repeat their own words.  After ``t`` words, a text's own counts stand for
+``t / (t + COPIED)`` of the probability, and the model for the rest.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,8 @@ FREQUENT = 1 << 17
 # Each document gives the attention model up to this many windows to learn from.
 TRAIN_WINDOWS = 2
 TRAIN_BATCH, RATE = 16, 0.1
+# How many words of a text weigh as much as the model.
+COPIED = 1600
 # Words that a task counts before it passes them on, which bounds its memory.
 DISTINCT = 1 << 18
 # Weights are averaged in parts of this many numbers, each over all trainers.
@@ -93,13 +99,19 @@ def word_key(word: bytes) -> int:
     return key - (1 << 64) if key >> 63 else key
 
 
+def repeats(words: list[bytes]) -> np.ndarray:
+    """How often each word stands earlier in its text; last the end, which never does."""
+    times = defaultdict(count)
+    return np.array([*(next(times[word]) for word in words), 0])
+
+
 def corpus_counts(training: DataFrame, definition: str) -> DataFrame:
     """How often each word key (``subword`` false) occurs in ``text``, and each subword id (true) in its distinct words.
 
     A task adds up ``DISTINCT`` words at a time, and counts the subwords of each of them once.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words = WordIds(definition), Counter()
 
         def rows(subword: bool, keys: list[int], n: list[int]) -> pa.RecordBatch:
@@ -121,7 +133,7 @@ def corpus_counts(training: DataFrame, definition: str) -> DataFrame:
         if words:
             yield from added_up()
 
-    counts = training.select(utf8("text").alias("text")).mapInArrow(count, "subword boolean, key long, n long")
+    counts = training.select(utf8("text").alias("text")).mapInArrow(add_up, "subword boolean, key long, n long")
     return counts.groupBy("subword", "key").agg(F.sum("n").alias("n"))
 
 
@@ -196,12 +208,15 @@ def scores(
             subwords, lengths = ids.text(words)
             spelling = attention.log_probabilities(model, vocabulary, subwords)
             found = np.log(left) + np.add.reduceat(spelling, np.cumsum(lengths) - lengths)
+            with np.errstate(divide="ignore"):
+                found = np.logaddexp(found, np.log(repeats(words) / COPIED))
             counts = known.text(words)
             hit = counts > 0
             rare = np.flatnonzero(~hit)
             words.append(END_WORD)
             rows.append((
-                (found[~hit].sum() + np.logaddexp(found[hit], np.log((counts[hit] - discount) / max(1, tokens))).sum()) / np.log(10),
+                (found[~hit].sum() + np.logaddexp(found[hit], np.log((counts[hit] - discount) / max(1, tokens))).sum()
+                 - np.log1p(np.arange(len(words)) / COPIED).sum()) / np.log(10),
                 len(words),
                 int(hit.sum()),
                 np.log10(counts[hit] + 1).sum(),

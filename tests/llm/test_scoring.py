@@ -87,5 +87,15 @@ def test_word_scores_and_held_out_gain(spark, odd_documents, monkeypatch):
     assert sum(r.score for r in fresh) > sum(r.base_score for r in fresh)
 
 
+def test_repeated_words_are_copied_from_their_text(spark):
+    texts = ["quokka", "quokka quokka", "quokka wombat", "wombat"]
+    docs = spark.createDataFrame(list(enumerate([*texts, "the heron watches the otter"])), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in scoring.scored(docs, F.col("doc_id") < 4, path()).collect()}
+    assert scoring.repeats(b"a b a a b".split()).tolist() == [0, 0, 1, 2, 1, 0]
+    # A second occurrence has one part in COPIED + 1 at least; the end after it costs a little more.
+    assert score[1] - score[0] > -math.log10(1.01 * scoring.COPIED)
+    assert score[2] - score[3] < score[1] - score[0]
+
+
 def test_no_documents(no_documents):
     assert scoring.scored(no_documents, F.lit(False), path()).count() == 0
