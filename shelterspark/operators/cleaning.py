@@ -14,6 +14,7 @@ reduced to one row per input partition before it is shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,9 +193,13 @@ def add_quality_measures(survivors: DataFrame) -> DataFrame:
     )
 
 
-def build_silver(bronze: DataFrame) -> DataFrame:
-    """Silver: standardized bronze, newest row per business key, with flags."""
-    return add_quality_measures(dedup_latest(standardize_returns(bronze)))
+def build_silver(*bronze: DataFrame) -> DataFrame:
+    """Silver: standardized bronze, newest row per business key, with flags.
+
+    Deliveries whose worksheets differ in layout are given as one table per layout.
+    """
+    standard = reduce(DataFrame.unionByName, map(standardize_returns, bronze))
+    return add_quality_measures(dedup_latest(standard))
 
 
 def quality_report(silver: DataFrame, standard: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ those reach the final merge, so no full sort of the input happens.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -208,6 +210,26 @@ def utilization_pivot(system_day: DataFrame) -> DataFrame:
     return system_day.groupBy(C.DATE).agg(*columns).orderBy(C.DATE)
 
 
+def quality_pass(location_day: DataFrame, system_day: DataFrame) -> DataFrame:
+    """The figures by which a refresh is looked over, as one long table.
+
+    ``section`` names the report; ``item`` is what a figure is about, ``day`` its date if it has one.
+    """
+
+    def figures(df: DataFrame, section: str, item: Column, day: Column, value: str) -> DataFrame:
+        return df.select(F.lit(section).alias("section"), item.alias("item"), day.cast("date").alias("day"), F.col(value).cast("double").alias("value"))
+
+    no_day, profile = F.lit(None), mart_profile(location_day)
+    parts = [figures(profile, "profile", F.lit(c), no_day, c) for c in ("n_rows", "n_locations")]
+    parts += [
+        figures(top_peak_pressure(location_day), "top_peak_pressure", F.col(C.LOCATION), no_day, "p95_utilization_28d"),
+        figures(top_full_rate(location_day), "top_full_rate", F.col(C.LOCATION), no_day, "full_rate_7d"),
+        figures(sample_location_series(location_day), "sample_series", F.col(C.LOCATION), F.col(C.DATE), "utilization"),
+        figures(system_day, "daily_utilization", F.col("location_type"), F.col(C.DATE), "utilization"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def final_report(classes: DataFrame, impact: DataFrame) -> DataFrame:
     """Every location's scores and risk class with its raised-demand deltas, by pressure.
 

@@ -13,10 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterspark import config as C
-from shelterspark.operators import cleaning, history, marts, reports, scenarios, scoring, strain
+from shelterspark.operators import cleaning, forecast, history, marts, reports, scenarios, scoring, strain
 from shelterspark.plans.ingest import BronzeStore, ingest_workbooks, read_bronze
-from shelterspark.plans.pipeline import Layers, location_day_job, refresh_all_layers, silver_job, system_day_job
-from shelterspark.plans.upsert import Stores, create_stores, read_location_day, read_silver, upsert
+from shelterspark.plans.pipeline import (
+    Layers,
+    location_day_job,
+    refresh_all_layers,
+    silver_job,
+    system_day_job,
+    write_reports,
+)
+from shelterspark.plans.upsert import Stores, compact, read_mart, read_silver, upsert
 from shelterspark.sources.layers import (
     ensure_checkpoint_dir,
     export_csv,
@@ -318,63 +325,55 @@ def median_received_at(deliveries: DataFrame):
     return deliveries.agg(F.timestamp_micros(micros.cast("bigint"))).first()[0]
 
 
-def later_deliveries(deliveries: DataFrame, cutoff):
-    """Load ids of deliveries landing at or after ``cutoff``, in landing order."""
-    later = deliveries.where(F.col("received_at") >= F.lit(cutoff))
-    ordered = later.orderBy("received_at", "file_id").select(F.col("load_id").cast("string"))
-    for row in ordered.toLocalIterator():
-        yield row[0]
-
-
-# Consecutive deliveries folded in by one upsert.  The newest-report rule is
-# a total order, so folding a run of deliveries at once leaves the same table
-# as folding them one by one; grouping only saves per-job overhead.
-DELIVERIES_PER_FOLD = 16
+def _fold_deliveries(spark: SparkSession, folder: str, stores: Stores, cutoff, marts_to_keep: tuple[str, ...]) -> None:
+    """Fill the stores from deliveries before ``cutoff``, then fold in the later ones in landing order.
 
-
-def _fold_deliveries(spark: SparkSession, folder: str, stores: Stores, cutoff,
-                     marts_to_keep: tuple[str, ...],
-                     per_fold: int = DELIVERIES_PER_FOLD) -> None:
-    """Build the stores from deliveries before ``cutoff``, then fold in the later ones.
-
-    The later deliveries' standardized rows are staged once, partitioned by
-    load, as a landing zone would hold them; each fold reads only the
-    partitions of its own run of ``per_fold`` deliveries, in landing order.
+    Later deliveries land in one folder per month, and each fold takes the next of these.  The
+    newest-report rule is a total order, so this leaves the same tables as one fold per delivery.
     """
     rows, deliveries = _inputs(spark, folder)
     if cutoff is None:
         cutoff = median_received_at(deliveries)
-    landed = F.col("received_at") < F.lit(cutoff)
-    create_stores(
-        spark,
-        cleaning.standardize_returns(stamp_lineage(rows, deliveries.where(landed))),
-        stores,
-        marts_to_keep,
-    )
-    staged = f"{stores.root.rstrip('/')}/_landing"
-    later = cleaning.standardize_returns(stamp_lineage(rows, deliveries.where(~landed)))
-    overwrite_layer(later.withColumn("_load", F.col(C.LOAD_ID)), staged, ("_load",))
-    run: list[str] = []
-    for load_id in [*later_deliveries(deliveries, cutoff), None]:
-        if load_id is not None:
-            run.append(load_id)
-        if run and (load_id is None or len(run) == per_fold):
-            batch = spark.read.parquet(staged).where(F.col("_load").isin(run)).drop("_load")
-            upsert(spark, batch, stores, marts_to_keep)
-            run = []
-
-
-def merged_silver(spark: SparkSession, folder: str, cutoff=None,
-                  root: str | None = None) -> DataFrame:
-    """Silver built from deliveries before ``cutoff``, then upserted one later delivery at a time."""
+    landed = F.col(C.INGESTION_TIME)
+    month = F.when(landed >= F.lit(cutoff), F.year(landed) * 100 + F.month(landed))
+    standard = cleaning.standardize_returns(stamp_lineage(rows, deliveries)).withColumn("_month", month)
+    landing = f"{stores.root.rstrip('/')}/_landing"
+    overwrite_layer(standard, landing, ("_month",))
+    staged = spark.read.schema(standard.schema).parquet(landing)
+    months = [row[0] for row in staged.select("_month").distinct().orderBy("_month").collect()]
+    for month in months or [None]:
+        upsert(spark, staged.where(F.col("_month").eqNullSafe(F.lit(month))).drop("_month"), stores, marts_to_keep)
+
+
+def merged_silver(spark: SparkSession, folder: str, cutoff=None, root: str | None = None) -> DataFrame:
+    """Silver built from deliveries before ``cutoff``, with the later ones folded in as they landed."""
     stores = Stores(_fresh(spark, "silver_upsert", root))
     _fold_deliveries(spark, folder, stores, cutoff, ())
+    compact(spark, stores)
     return read_silver(spark, stores)
 
 
-def incremental_location_day(spark: SparkSession, folder: str, cutoff=None,
-                             root: str | None = None) -> DataFrame:
-    """Location-day mart kept current delivery by delivery, rewriting affected buckets only."""
+def incremental_location_day(spark: SparkSession, folder: str, cutoff=None, root: str | None = None) -> DataFrame:
+    """Location-day mart kept current as deliveries land, rewriting affected locations only."""
     stores = Stores(_fresh(spark, "location_day_incremental", root))
     _fold_deliveries(spark, folder, stores, cutoff, ("location_day",))
-    return read_location_day(spark, stores)
+    return read_mart(spark, stores, "location_day")
+
+
+def near_full_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of being near full for each location-day from July 2025 on, learnt from earlier days."""
+    return forecast.forecast_near_full(stored_location_day(spark, folder))
+
+
+def quality_pass(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures to look over after a refresh: mart profile, two top lists, sample series and daily utilization."""
+    layers = Layers(_fresh(spark, "layers", None))
+    returns = silver_job(spark, bronze_rows(spark, folder), layers)
+    return reports.quality_pass(location_day_job(spark, returns, layers), system_day_job(spark, returns, layers))
+
+
+def whole_analysis(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh all layers, store every report on them under ``reports`` and return the final one."""
+    layers = Layers(root or _fresh(spark, "analysis", None))
+    refresh_all_layers(spark, *_inputs(spark, folder), layers.root)
+    return write_reports(spark, layers)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelterspark.operators import reports, scenarios, scoring
 from shelterspark.operators.cleaning import build_silver, quality_report, standardize_returns
 from shelterspark.operators.marts import build_location_day, build_system_day
 from shelterspark.plans.ingest import BronzeStore, ingest_workbooks, read_bronze
@@ -46,6 +47,10 @@ class Layers:
     def system_day(self) -> str:
         return self._at("system_day")
 
+    @property
+    def reports(self) -> str:
+        return self._at("reports")
+
 
 def silver_job(spark: SparkSession, bronze: DataFrame, layers: Layers) -> DataFrame:
     """Replace the silver table, log its quality figures and return the table."""
@@ -83,3 +88,23 @@ def refresh_all_layers(
         ("system_day", system_day_job(spark, silver, layers).count()),
     ]
     return spark.createDataFrame(counts, "layer string, n_rows bigint")
+
+
+def write_reports(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Replace the reports on the stored marts and return the final location report."""
+    mart, system_day = read_layer(spark, layers.location_day), read_layer(spark, layers.system_day)
+    stored = lambda name: f"{layers.reports}/{name}"
+    overwrite_layer(scoring.risk_classes(mart), stored("risk_classes"))
+    overwrite_layer(scenarios.location_impact(scenarios.demand_scenario(mart)), stored("location_impact"))
+    classes, impact = read_layer(spark, stored("risk_classes")), read_layer(spark, stored("location_impact"))
+    found = {
+        "system_summary": reports.system_summary(system_day),
+        "top_mean_utilization": reports.top_mean_utilization(scoring.location_summary(mart)),
+        "top_pressure_index": reports.top_pressure_index(classes),
+        "risk_counts": scoring.risk_counts(classes),
+        "danger_zones": reports.danger_zones(impact),
+        "final_report": reports.final_report(classes, impact),
+    }
+    for name, report in found.items():
+        overwrite_layer(report, stored(name))
+    return read_layer(spark, stored("final_report"))

@@ -64,14 +64,25 @@ def overwrite_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace only the partitions of the layer at ``path`` that ``df`` holds rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def _batches(spark: SparkSession, path: str, inside: str = "") -> list[int]:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*{inside}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = [f.getPath().getParent() if inside else f.getPath() for f in found or []]
+    return sorted(int(f.getName().removeprefix("batch=")) for f in folders)
+
+
+def finished_batches(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the batches in ``path`` that were written to the end, in order.
+
+    Spark leaves a ``_SUCCESS`` file in a folder once all its files are there.
+    """
+    return _batches(spark, path, "/_SUCCESS")
+
+
+def next_batch(spark: SparkSession, path: str) -> int:
+    """A number above those of all batches in ``path``, finished or not."""
+    return max(_batches(spark, path), default=-1) + 1
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

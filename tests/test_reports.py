@@ -8,6 +8,7 @@ import pytest
 
 from shelterspark import config as C
 from shelterspark.operators import reports, scenarios, scoring, strain
+from shelterspark.plans import jobs
 
 DAY = dt.date(2024, 1, 1)
 # Utilization in percent of each location's days; None is a day without capacity.
@@ -162,3 +163,17 @@ def test_split_sites(mart):
     # B and b are one site: (50 + 70) / 200, 50 / 100, (50 + 92) / 200 and 94 / 100.
     days = (0.6, (50 + 5) / 100, 0.71, 0.94)
     assert rows(strain.site_spelling_audit(mart), "*") == [("B", 2, "B", 3, 0.61, round(sum(days) / 4, 9))]
+
+
+def test_the_quality_pass_holds_its_reports(spark, small):
+    found = jobs.quality_pass(spark, small).collect()
+    values = lambda section: {(r.item, r.day): r.value for r in found if r.section == section}
+    profile = jobs.profile(spark, small).first()
+    assert values("profile") == {("n_rows", None): profile.n_rows, ("n_locations", None): profile.n_locations}
+    assert {item for item, _ in values("top_full_rate")} == {r[0] for r in jobs.full_rate(spark, small).collect()}
+    assert len(values("daily_utilization")) == jobs.system_day(spark, small).count()
+
+
+def test_the_whole_analysis_ends_in_the_final_report(spark, small):
+    order = lambda df: sorted((tuple(f"{v:.9g}" if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+    assert order(jobs.whole_analysis(spark, small)) == order(jobs.report(spark, small))

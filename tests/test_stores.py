@@ -28,13 +28,33 @@ def test_system_days_survive_deliveries_with_empty_codes(spark):
     second = returns(spark, 2, [("2024-01-01", " ", "30"), ("2024-01-02", " N/A ", "40")])
     stores = upsert.Stores(new_work_folder(spark, "stores"))
     for delivery in (first, second):
-        upsert.upsert(spark, cleaning.standardize_returns(delivery), stores, ("system_parts",))
-    found = upsert.read_system_day(spark, stores).collect()
+        upsert.upsert(spark, cleaning.standardize_returns(delivery), stores, ("system_day",))
+    found = upsert.read_mart(spark, stores, "system_day").collect()
     rebuilt = marts.build_system_day(cleaning.build_silver(first.unionByName(second))).collect()
     assert sorted(map(tuple, found), key=str) == sorted(map(tuple, rebuilt), key=str)
     assert sum(r.occupied_sum for r in found) == 100
 
 
+def test_a_delivery_adds_only_what_it_mentions(spark):
+    store = upsert.Stores(new_work_folder(spark, "stores"))
+    many = returns(spark, 1, [(f"2024-01-{d:02d}", code, "10") for d in range(1, 29) for code in ("Z1A 1A1", "Z1B 1B1")])
+    one = returns(spark, 2, [("2024-01-05", "Z1A 1A1", "90")])
+    kept = tuple(upsert.MARTS)
+    for delivery in (many, one):
+        upsert.upsert(spark, cleaning.standardize_returns(delivery), store, kept)
+    added = lambda path: spark.read.parquet(f"{path}/batch=1").count()
+    assert [added(store.returns), *(added(store.mart(name)) for name in kept)] == [1, 28, 1, 1]
+    # What a job leaves that was stopped while it wrote a batch.
+    os.makedirs(os.path.join(store.returns.removeprefix("file:"), "batch=2", "_temporary"))
+    silver = cleaning.build_silver(many, one)
+    assert_same_rows(upsert.read_silver(spark, store), silver)
+    upsert.compact(spark, store)
+    upsert.upsert(spark, cleaning.standardize_returns(one), store, kept)
+    assert_same_rows(upsert.read_silver(spark, store), silver)
+    for name, mart in upsert.MARTS.items():
+        assert_same_rows(upsert.read_mart(spark, store, name), mart.build(silver))
+
+
 def test_ingest_restarts_after_a_stop_during_the_first_log_write(spark, small):
     rows, deliveries = read_table(spark, small, "occupancy_rows"), read_table(spark, small, "workbook_files")
     root = new_work_folder(spark, "bronze")
