@@ -2,8 +2,8 @@
 
 The corpus is counted once: every word for the word model, and the subwords of its
 distinct words for the vocabulary of the attention model.  That model then learns
-from windows of every training document, in as many tasks as a shuffle has, whose
-weights are averaged.  Last, every document is scored whole.
+from every subword of every training document, in as many tasks as a shuffle has,
+whose weights are averaged.  Last, every document is scored whole.
 
 The attention model spells words out.  As most running text repeats well-known
 words, each known word keeps its share of the corpus less a discount, and the
@@ -38,8 +38,6 @@ from shelterspark.llm.token_counts import read_definition
 LETTERS_ONLY = re.compile(f" [{LETTERS}]+").fullmatch
 # Counts of this many words travel with the tasks; the others are joined.
 FREQUENT = 1 << 17
-# Each document gives the attention model up to this many windows to learn from.
-TRAIN_WINDOWS = 2
 TRAIN_BATCH, RATE = 16, 0.1
 # How many words of a text weigh as much as the model.
 COPIED = 1600
@@ -49,6 +47,8 @@ DISTINCT = 1 << 18
 PART = 4096
 SUBWORDS = 50_257
 END_WORD, END_ID = b" ", np.array([SUBWORDS - 1], np.uint32).tobytes()
+# Fills up the last window of a text.
+PADDING = -1
 
 
 class WordIds(dict):
@@ -138,36 +138,38 @@ def corpus_counts(training: DataFrame, definition: str) -> DataFrame:
 
 
 def train(training: DataFrame, vocabulary: attention.Vocabulary, frequent: dict[int, int], definition: str) -> list[np.ndarray]:
-    """The attention model, fitted to windows from a hashed place in every document.
+    """The attention model, fitted to every text from its first subword to its end.
 
-    It learns to spell words that are not ``frequent`` or occur once; the others are context.
+    Texts are cut into consecutive windows, of which the last is filled up.
+    The model learns to spell words that are not ``frequent`` or occur once; the others are context.
     """
-    size = attention.CONTEXT + 1
+    size = attention.CONTEXT
 
-    def window(texts: pa.Array, places: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array) -> pa.Array:
         ids, counts, rows, learnt = WordIds(definition), FrequentCounts(frequent), [], []
-        for data, place in zip(texts.to_pylist(), places.to_pylist()):
+        for data in texts.to_pylist():
             words = data.lower().split()
-            start = place % max(1, len(words) - size * TRAIN_WINDOWS)
-            words = words[start : start + size * TRAIN_WINDOWS]
             found, lengths = ids.text(words)
-            rare = np.repeat(counts.text(words) < 2, lengths)
-            if not start:  # the end token opens the text
-                found, rare = np.roll(found, 1), np.roll(rare, 1)
-            whole = min(TRAIN_WINDOWS, len(found) // size) * size
-            rows.append(found[:whole])
-            learnt.append(rare[:whole])
-        return pa.StructArray.from_arrays([pa.array(rows, pa.list_(pa.int64())), pa.array(learnt, pa.list_(pa.bool_()))], ["ids", "learnt"])
+            rows.append(np.full(-(-len(found) // size) * size, PADDING, np.int32))
+            rows[-1][: len(found)] = found
+            learnt.append(np.zeros(len(rows[-1]), bool))
+            learnt[-1][: len(found)] = np.repeat(counts.text(words) < 2, lengths)
+        return pa.StructArray.from_arrays([pa.array(rows, pa.list_(pa.int32())), pa.array(learnt, pa.list_(pa.bool_()))], ["ids", "learnt"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = attention.new_model(vocabulary)
+        model, rng = attention.new_model(vocabulary), np.random.default_rng(13)
         speed, seen = [np.zeros(s, np.float32) for s in attention.SHAPES], 0
         for batch in batches:
-            ids, learnt = (c.flatten().to_numpy(zero_copy_only=False).reshape(-1, size) for c in batch.columns)
-            for at in range(0, len(ids), TRAIN_BATCH):
-                part, rare = ids[at : at + TRAIN_BATCH], learnt[at : at + TRAIN_BATCH, 1:]
-                attention.train_step(model, speed, vocabulary.unit[part[:, :-1]], vocabulary.cls[part[:, 1:]], rare, RATE)
-            seen += len(ids)
+            wanted, learnt = (c.flatten().to_numpy(zero_copy_only=False) for c in batch.columns)
+            # What stands before a text is the end of another, filled up or not, and the end also opens texts.
+            before = np.roll(wanted, 1)
+            before[before == PADDING] = SUBWORDS - 1
+            wanted, before, learnt = (x.reshape(-1, size) for x in (wanted, before, learnt))
+            order = rng.permutation(len(wanted))
+            for at in range(0, len(order), TRAIN_BATCH):
+                part = order[at : at + TRAIN_BATCH]
+                attention.train_step(model, speed, vocabulary.unit[before[part]], vocabulary.cls[wanted[part]], learnt[part], RATE)
+            seen += len(wanted)
         if seen:
             flat = np.concatenate([w.ravel() for w in model])
             parts = [flat[at : at + PART].tobytes() for at in range(0, len(flat), PART)]
@@ -180,9 +182,9 @@ def train(training: DataFrame, vocabulary: attention.Vocabulary, frequent: dict[
         mean = sum(n / seen.sum() * np.frombuffer(w.as_py(), np.float32) for n, w in zip(seen, parts["weights"]))
         return pa.table({"part": parts["part"][:1], "weights": pa.array([mean.astype(np.float32).tobytes()])})
 
-    found = arrow_function(window, "struct<ids:array<long>,learnt:array<boolean>>")(utf8("text"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)))
     trainers = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    windows = training.select(found.alias("found")).select("found.*").where(F.size("ids") > 0).repartition(trainers)
+    windows = training.select(arrow_function(cut, "struct<ids:array<int>,learnt:array<boolean>>")(utf8("text")).alias("found"))
+    windows = windows.select("found.*").repartition(trainers)
     fitted = windows.mapInArrow(fit, "part long, seen long, weights binary").groupBy("part").applyInArrow(add, "part long, weights binary")
     parts = [row.weights for row in sorted(fitted.collect(), key=lambda row: row.part)]
     if not parts:
