@@ -8,8 +8,7 @@ whose weights are averaged.  Last, every document is scored whole.
 The attention model spells words out.  As most running text repeats well-known
 words, each known word keeps its share of the corpus less a discount, and the
 spelling shares out what the discounts leave.  This is again a proper
-distribution.  Spelling is learnt from words that are rare themselves, as these are
-most like the words still unseen.
+distribution.
 
 Texts also repeat their own words.  After ``t`` words, a text's own counts stand for
 ``t / (t + COPIED)`` of the probability, and the model for the rest.
@@ -137,38 +136,34 @@ def corpus_counts(training: DataFrame, definition: str) -> DataFrame:
     return counts.groupBy("subword", "key").agg(F.sum("n").alias("n"))
 
 
-def train(training: DataFrame, vocabulary: attention.Vocabulary, frequent: dict[int, int], definition: str) -> list[np.ndarray]:
+def train(training: DataFrame, vocabulary: attention.Vocabulary, definition: str) -> list[np.ndarray]:
     """The attention model, fitted to every text from its first subword to its end.
 
     Texts are cut into consecutive windows, of which the last is filled up.
-    The model learns to spell words that are not ``frequent`` or occur once; the others are context.
     """
     size = attention.CONTEXT
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, counts, rows, learnt = WordIds(definition), FrequentCounts(frequent), [], []
+        ids, rows = WordIds(definition), []
         for data in texts.to_pylist():
-            words = data.lower().split()
-            found, lengths = ids.text(words)
+            found, _ = ids.text(data.lower().split())
             rows.append(np.full(-(-len(found) // size) * size, PADDING, np.int32))
             rows[-1][: len(found)] = found
-            learnt.append(np.zeros(len(rows[-1]), bool))
-            learnt[-1][: len(found)] = np.repeat(counts.text(words) < 2, lengths)
-        return pa.StructArray.from_arrays([pa.array(rows, pa.list_(pa.int32())), pa.array(learnt, pa.list_(pa.bool_()))], ["ids", "learnt"])
+        return pa.array(rows, pa.list_(pa.int32()))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, rng = attention.new_model(vocabulary), np.random.default_rng(13)
         speed, seen = [np.zeros(s, np.float32) for s in attention.SHAPES], 0
         for batch in batches:
-            wanted, learnt = (c.flatten().to_numpy(zero_copy_only=False) for c in batch.columns)
+            wanted = batch.column(0).flatten().to_numpy()
             # What stands before a text is the end of another, filled up or not, and the end also opens texts.
             before = np.roll(wanted, 1)
             before[before == PADDING] = SUBWORDS - 1
-            wanted, before, learnt = (x.reshape(-1, size) for x in (wanted, before, learnt))
+            wanted, before = wanted.reshape(-1, size), before.reshape(-1, size)
             order = rng.permutation(len(wanted))
             for at in range(0, len(order), TRAIN_BATCH):
                 part = order[at : at + TRAIN_BATCH]
-                attention.train_step(model, speed, vocabulary.unit[before[part]], vocabulary.cls[wanted[part]], learnt[part], RATE)
+                attention.train_step(model, speed, vocabulary.unit[before[part]], vocabulary.cls[wanted[part]], wanted[part] != PADDING, RATE)
             seen += len(wanted)
         if seen:
             flat = np.concatenate([w.ravel() for w in model])
@@ -183,8 +178,7 @@ def train(training: DataFrame, vocabulary: attention.Vocabulary, frequent: dict[
         return pa.table({"part": parts["part"][:1], "weights": pa.array([mean.astype(np.float32).tobytes()])})
 
     trainers = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    windows = training.select(arrow_function(cut, "struct<ids:array<int>,learnt:array<boolean>>")(utf8("text")).alias("found"))
-    windows = windows.select("found.*").repartition(trainers)
+    windows = training.select(arrow_function(cut, "array<int>")(utf8("text")).alias("ids")).repartition(trainers)
     fitted = windows.mapInArrow(fit, "part long, seen long, weights binary").groupBy("part").applyInArrow(add, "part long, weights binary")
     parts = [row.weights for row in sorted(fitted.collect(), key=lambda row: row.part)]
     if not parts:
@@ -258,7 +252,7 @@ def scored(docs: DataFrame, held_out: Column, tokenizer_path: str) -> DataFrame:
     left = discount * total.distinct / total.tokens if total.tokens else 1.0
     top = words.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
     frequent = dict(zip(top.key.tolist(), top.n.tolist()))
-    model = train(training, vocabulary, frequent, definition)
+    model = train(training, vocabulary, definition)
 
     score = scores("text", model, vocabulary, frequent, total.tokens, discount, left, definition)
     each = rows.select("doc_id", "held_out", score.alias("s"))

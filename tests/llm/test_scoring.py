@@ -68,11 +68,22 @@ def test_every_subword_of_long_and_short_texts_is_learnt(spark):
     definition, vocabulary = scoring.read_definition(path()), attention.Vocabulary(np.ones(scoring.SUBWORDS))
     long, short = b" ".join(b"%d" % i for i in range(1500)).split(), b"the heron watches the otter".split()
     docs = spark.createDataFrame([(i, b" ".join(words).decode()) for i, words in enumerate([long, short])], "doc_id long, text string")
-    model, untaught = scoring.train(docs, vocabulary, {}, definition), attention.new_model(vocabulary)
+    model, untaught = scoring.train(docs, vocabulary, definition), attention.new_model(vocabulary)
     ids = np.concatenate([scoring.WordIds(definition).text(words)[0] for words in (long, short)])
     assert (model[3] != untaught[3]).any(axis=1)[vocabulary.unit[ids]].all()
 
 
+def test_words_that_recur_are_learnt_too(spark):
+    docs = spark.createDataFrame([(i, "the heron watches the otter") for i in range(200)], "doc_id long, text string")
+    definition, vocabulary = scoring.read_definition(path()), attention.Vocabulary(np.ones(scoring.SUBWORDS))
+    ids = scoring.WordIds(definition).text(b"the heron watches the otter".split())[0]
+    taught, untaught = (
+        attention.log_probabilities(m, vocabulary, ids).sum()
+        for m in (scoring.train(docs, vocabulary, definition), attention.new_model(vocabulary))
+    )
+    assert taught > untaught + 1
+
+
 def test_word_scores_and_held_out_gain(spark, odd_documents, monkeypatch):
     monkeypatch.setattr(scoring, "FREQUENT", 40)
     rng = random.Random(2)
