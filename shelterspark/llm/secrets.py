@@ -31,6 +31,16 @@ class Rule:
     any_case: bool = False
 
 
+# A private key: all from its header to its end line or, if that is missing, the lines of base64 after the header.
+# Line breaks may be escaped, and a key may stand on one line.  Nothing is tried twice, which keeps long texts cheap.
+LINE_BREAK = r"[\x20\t]*+(?:[\r\n]|\\[nr])(?:\s|\\[nr])*+"
+KEY_LINE = r"(?:(?:proc-type|Proc-Type|dek-info|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\\"']|$)))"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:-?[^-])*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{LINE_BREAK}{KEY_LINE}|\s*+[A-Za-z0-9+/=]{{40,}}+)*+)"
+)
+
 RULES = (
     Rule(
         "assign",
@@ -39,7 +49,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]+", 16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0),
+    Rule("private_key", PRIVATE_KEY, 0),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]+", 24),
 )
