@@ -23,9 +23,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near-duplicates."""
-    firsts = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """Keeps one row of every group of near-duplicates: that with the smallest id, or any if no row has one.
+
+    Ids may be missing or repeated, so each row gets a key of its own, which is stored to stay the same.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = stored(docs.withColumn("_key", key), "keyed-documents")
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id.row").alias("_row"))
+    return keyed.withColumn("_row", F.col("_key.row")).join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
