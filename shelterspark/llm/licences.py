@@ -1,17 +1,21 @@
 """Licence scans: passages compared with licence templates over word pairs.
 
-A passage is a line, a block of lines between lines without words, or the whole text.
+A passage is a line, a block of lines between lines without words, the whole text, or
+any stretch as long as a template, so that a licence is found wherever it starts.
 Passages and templates are normalised to lower-case letters and digits.  The
 Dice coefficient of their word pairs cannot reach the threshold if their sizes
-differ too much, so most passages are never compared with any template.
+differ too much, so most passages are never compared with any template.  A stretch is
+compared only where enough word pairs of its template lie close together.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import chain
+from itertools import chain, repeat
+from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,13 +82,40 @@ def word_pairs(words: list[str]) -> Counter:
     return Counter(zip(words, words[1:]))
 
 
+def dense(at: list[int], pairs: list[int], times: dict[int, int], size: int, least: int) -> list[tuple[int, int]]:
+    """Starts of stretches of ``size`` pairs that share at least ``least`` with a template, and how many.
+
+    ``at`` lists the places of its ``pairs`` in a text, and ``times`` how often it has each.
+    Of stretches that overlap, the best is returned.
+    """
+    best: list[tuple[int, int]] = []
+    have, shared, end = Counter(), 0, 0
+    for start, first in zip(at, pairs):
+        while end < len(at) and at[end] < start + size:
+            shared += have[pairs[end]] < times[pairs[end]]
+            have[pairs[end]] += 1
+            end += 1
+        if shared >= least:
+            if not best or start >= best[-1][0] + size:
+                best.append((start, shared))
+            elif shared > best[-1][1]:
+                best[-1] = start, shared
+        have[first] -= 1
+        shared -= have[first] < times[first]
+    return best
+
+
 class Matcher:
     """Finds the licences of texts among fixed templates."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, min_dice: float = MIN_DICE):
         self.min_dice = min_dice
         self.templates = [(name, word_pairs(normalised(text))) for name, text in templates]
-        self.known = {pair for _, pairs in self.templates for pair in pairs}
+        self.known = {pair: i for i, pair in enumerate({pair: 0 for _, pairs in self.templates for pair in pairs})}
+        self.holds = np.zeros((len(self.templates), len(self.known)), bool)
+        for held, (_, pairs) in zip(self.holds, self.templates):
+            held[[self.known[pair] for pair in pairs]] = True
+        self.times = [{self.known[pair]: n for pair, n in pairs.items()} for _, pairs in self.templates]
         # Dice is at most 2 * smaller / (both together), which bounds the sizes worth comparing.
         self.by_size: dict[int, list[tuple[str, Counter, int]]] = {}
         for name, pairs in self.templates:
@@ -104,6 +135,27 @@ class Matcher:
         score, name = min(scores, key=lambda s: (-s[0], s[1]), default=(0.0, ""))
         return (score, name) if score >= self.min_dice else None
 
+    def stretches(self, words: list[str]) -> list[tuple[float, str]]:
+        """Templates found at any place; where several overlap, the one that explains most of its place counts."""
+        pairs = np.fromiter(map(self.known.get, zip(words, words[1:]), repeat(-1)), np.int64, max(0, len(words) - 1))
+        places = np.flatnonzero(pairs >= 0)
+        pairs, found = pairs[places], []
+        for (name, template), held, times in zip(self.templates, self.holds, self.times):
+            size = template.total()
+            least = max(1, ceil(self.min_dice * size - 1e-9))
+            if len(places) < least:
+                continue
+            own = held[pairs]
+            at = places[own]
+            if len(at) >= least and (at[least - 1 :] - at[: len(at) - least + 1] < size).any():
+                found += [(2 * shared - size, start, start + size, shared / size, name) for start, shared in dense(at.tolist(), pairs[own].tolist(), times, size, least)]
+        taken, kept = np.zeros(len(words), bool), []
+        for _, start, end, score, name in sorted(found, key=lambda f: (-f[0], f[4])):
+            if not taken[start:end].any():
+                taken[start:end] = True
+                kept.append((score, name))
+        return kept
+
     def scan(self, text: str) -> list[tuple[float, str]]:
         """The best score of every licence found in a text, best first."""
         lines = [normalised(line) for line in text.split("\n")]
@@ -114,11 +166,10 @@ class Matcher:
             else:
                 passages += [list(chain.from_iterable(block))] if len(block) > 1 else []
                 block = []
-        passages.append(list(chain.from_iterable(lines)))
+        whole = list(chain.from_iterable(lines))
         found: dict[str, float] = {}
-        for words in passages:
-            if match := self.best(words):
-                found[match[1]] = max(match[0], found.get(match[1], 0.0))
+        for score, name in [*filter(None, map(self.best, [*passages, whole])), *self.stretches(whole)]:
+            found[name] = max(score, found.get(name, 0.0))
         return sorted(((score, name) for name, score in found.items()), key=lambda s: (-s[0], s[1]))
 
 

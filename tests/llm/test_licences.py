@@ -40,5 +40,19 @@ def test_licences_are_found_in_lines_blocks_and_whole_texts(spark, odd_documents
     assert all(r.found == [] for r in odd_documents.select(licences.licences("text").alias("found")).collect())
 
 
+def test_licences_are_found_wherever_they_start():
+    mit = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 100)
+    paragraphs = mit.replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
+    prose = "the heron stood in the shallow water and waited for the fish " * 40
+    found = lambda text: [name for _, name in Matcher().scan(text)]
+    assert paragraphs.count("\n\n") == 2
+    assert found(f"{prose}\n\n{paragraphs}\n\n{prose}") == ["MIT"]
+    assert found(f"{prose} {mit} {prose}") == ["MIT"]
+    assert found("Released under the MIT License. See LICENSE for details.") == ["MIT"]
+    assert found(f"{prose} This work is licensed under the GNU General Public License, version 3. {prose}") == ["GPL-3.0"]
+    assert found(f"{prose} Licensed under CC BY 4.0. {prose} Licensed under CC BY-SA 4.0. {prose}") == ["CC-BY-4.0", "CC-BY-SA-4.0"]
+    assert found(prose) == []
+
+
 def test_no_documents(no_documents):
     assert no_documents.select(licences.licences("text").alias("found")).count() == 0
