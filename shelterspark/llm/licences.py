@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from importlib.resources import files
 from itertools import chain, repeat
 from math import ceil
 
@@ -26,7 +27,7 @@ MIN_DICE = 0.8
 WORDS = re.compile("[a-z0-9]+")
 
 # Licence notices and short licences, with the name that each stands for.
-TEMPLATES = (
+NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -73,6 +74,13 @@ TEMPLATES = (
     ),
 )
 
+# Whole licences, and the file headers that grant them, named like the licence: ``NAME.txt`` and ``NAME.header.txt``.
+TEXTS = sorted(
+    (file.name.removesuffix(".txt").removesuffix(".header"), file.read_text("utf-8"))
+    for file in files("shelterspark.llm").joinpath("licence_texts").iterdir() if file.name.endswith(".txt")
+)
+TEMPLATES = (*NOTICES, *TEXTS)
+
 
 def normalised(text: str) -> list[str]:
     return WORDS.findall(text.lower())

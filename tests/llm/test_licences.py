@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shelterspark.llm import licences
-from shelterspark.llm.licences import MIN_DICE, TEMPLATES, Matcher, normalised, word_pairs
+from shelterspark.llm.licences import MIN_DICE, TEMPLATES, TEXTS, Matcher, normalised, word_pairs
 
 
 def dice(a, b):
@@ -54,5 +54,16 @@ def test_licences_are_found_wherever_they_start():
     assert found(prose) == []
 
 
+def test_whole_licences_and_file_headers_are_found_by_name():
+    prose, matcher = "the heron stood in the shallow water and waited for the fish " * 40, Matcher()
+    names = {name for name, _ in TEXTS}
+    assert names >= {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Apache-2.0"}
+    for name, text in TEXTS:
+        assert [n for _, n in matcher.scan(f"{prose}\n{text}\n{prose}")] == [name]
+    header = next(text for name, text in TEXTS if name == "GPL-3.0" and len(text) < 1000)
+    commented = "\n".join(f" * {line}" for line in header.split("\n"))
+    assert [n for _, n in matcher.scan(f"/*\n{commented}\n */\nint main() {{}}")] == ["GPL-3.0"]
+
+
 def test_no_documents(no_documents):
     assert no_documents.select(licences.licences("text").alias("found")).count() == 0
