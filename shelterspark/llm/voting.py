@@ -50,6 +50,17 @@ def terms(text: bytes) -> np.ndarray:
     return found
 
 
+HELD = "term:array<int>,n:array<int>"
+
+
+def held_terms(texts: pa.Array) -> pa.Array:
+    """The terms that each text holds, and how often."""
+    counts = [terms(text) for text in texts.to_pylist()]
+    held = [np.flatnonzero(c) for c in counts]
+    lists = pa.list_(pa.int32())
+    return pa.StructArray.from_arrays([pa.array(held, lists), pa.array([c[h] for c, h in zip(counts, held)], lists)], ["term", "n"])
+
+
 @dataclass(frozen=True)
 class Voters:
     """Labelled vectors, and what turns a text's terms into such a vector."""
@@ -119,12 +130,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> Voters:
     """
     smallest = lambda rows: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(VOTERS)
     asked = labels.where("doc_id is not null").groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label is not null")
-    count = arrow_function(lambda texts: pa.array([terms(t) for t in texts.to_pylist()], pa.list_(pa.int64())), "array<long>")
     labelled = smallest(docs.select("doc_id", "text").join(F.broadcast(smallest(asked)), "doc_id"))
-    found = labelled.select("label", count(utf8("text")).alias("terms")).toArrow()
-    counts = found["terms"].combine_chunks().flatten().to_numpy().reshape(-1, SHAPES + 1)
-    rarity = rarities(docs)
-    rows = weighed(counts, rarity)
+    found = labelled.select("label", arrow_function(held_terms, f"struct<{HELD}>")(utf8("text")).alias("held")).select("label", "held.*").toArrow()
+    rows, rarity = np.zeros((len(found), SHAPES + 1), np.float32), rarities(docs)
+    for row, term, n in zip(rows, found["term"], found["n"]):
+        row[term.values.to_numpy()] = n.values.to_numpy()
+    for at in range(0, len(rows), BLOCK):
+        rows[at : at + BLOCK] = weighed(rows[at : at + BLOCK], rarity)
     directions = main_directions(rows, DIRECTIONS)
     return Voters(rarity, directions, unit(rows @ directions), found["label"].to_numpy().astype(np.float32))
 
