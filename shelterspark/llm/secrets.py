@@ -47,13 +47,15 @@ RULES = (
         r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         12, group=2, any_case=True,
     ),
-    Rule("access", r"AKIA[A-Z0-9]+", 18),
-    Rule("hex", r"[0-9a-f]+", 16),
+    Rule("access", r"AKIA[A-Z0-9]{14,}", 18),
+    Rule("hex", r"[0-9a-f]{16,}", 16),
     Rule("private_key", PRIVATE_KEY, 0),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]+", 24),
 )
 MARKER = "[secret]"
+# Spans that are worked on together.
+BLOCK = 256
 
 
 def asked_trigrams(rules: tuple[Rule, ...]) -> list[str]:
@@ -90,6 +92,16 @@ def candidates(postings: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return held.select("doc_id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _in_blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items.
+
+    Building an array item by item copies it each time, so long ones are built block by block.
+    """
+    cut = lambda every: F.transform(F.sequence(F.lit(0), F.size(every), F.lit(BLOCK)), lambda at: F.slice(every, at + 1, BLOCK))
+    # An array of one, so that the items are worked out once and not for every block.
+    return F.transform(F.array(items), cut)[0]
+
+
 def _matches(text: Column, rule: Rule, order: int) -> Column:
     """Spans of one rule: its matches from left to right, then the length test.
 
@@ -97,29 +109,34 @@ def _matches(text: Column, rule: Rule, order: int) -> Column:
     them is read once.
     """
     pattern = rf"\G((?s:.*?))({'(?i)' * rule.any_case}{rule.pattern})"
-    part = lambda group: F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
-    pieces = F.arrays_zip(part(1).alias("before"), part(2).alias("match"), part(2 + rule.group).alias("value"))
+    lengths = lambda group: F.transform(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)), F.length)
+    pieces = F.arrays_zip(lengths(1).alias("before"), lengths(2).alias("match"), lengths(2 + rule.group).alias("value"))
+    no_spans = F.array().cast(SPANS)
 
     def add(state: Column, piece: Column) -> Column:
-        start = state.at + F.length(piece.before)
-        end = start + F.length(piece.match)
+        start = state.at + piece.before
+        end = start + piece.match
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        kept = F.when(F.length(piece.value) >= rule.min_length, F.array(span)).otherwise(F.array().cast(SPANS))
-        return F.struct(end.alias("at"), F.concat(state.spans, kept).alias("spans"))
+        spans = F.when(piece.value >= rule.min_length, F.concat(state.spans, F.array(span))).otherwise(state.spans)
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(pieces, start, add, lambda state: state.spans)
+    def add_block(done: Column, block: Column) -> Column:
+        start = F.struct(F.coalesce(F.get(done, F.size(done) - 1).at, F.lit(0)).alias("at"), no_spans.alias("spans"))
+        return F.concat(done, F.array(F.aggregate(block, start, add)))
+
+    nothing = F.array().cast(f"array<struct<at:int,spans:{SPANS}>>")
+    return F.aggregate(_in_blocks(pieces), nothing, add_block, lambda done: F.flatten(F.transform(done, lambda b: b.spans)))
 
 
 SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
 
 
-def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with one more column, ``secrets``: spans sorted by start and rule.
+def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, into: str = "secrets") -> DataFrame:
+    """``docs`` with one more column, ``into``: spans sorted by start and rule.
 
     Positions count code points, with the end exclusive.  A NULL text has no
     spans.  Rows that share a ``doc_id`` share their candidate rules and are
-    then each judged by their own text.
+    then each judged by their own text.  An input column named ``into`` is replaced.
     """
     found = candidates(trigram_postings(docs.select("doc_id", "text"), asked_trigrams(rules)), rules)
     found = found.select(F.col("doc_id").alias("_candidate"), F.col("kinds").alias("_kinds"))
@@ -130,23 +147,33 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         return F.when(worth, _matches(F.col("text"), rule, order)).otherwise(F.array().cast(SPANS))
 
     every = F.array_sort(F.concat(*(spans(i, r) for i, r in enumerate(rules))))
-    return joined.withColumn("secrets", every).drop("_candidate", "_kinds")
+    return joined.withColumn(into, every).drop("_candidate", "_kinds")
 
 
 def redacted(text: Column, spans: Column, marker: str = MARKER) -> Column:
-    """``text`` with every stretch covered by ``spans`` replaced by ``marker``."""
+    """``text`` with every stretch covered by ``spans`` replaced by ``marker``.
+
+    Finding a position takes longer the further back it lies, so each block of spans is cut
+    out of its own stretch of the text, which opens at ``offset``.
+    """
 
     def cut(state: Column, span: Column) -> Column:
-        fresh = span.start >= state.at
-        piece = F.concat(F.substring(text, state.at + 1, span.start - state.at), F.lit(marker))
-        return F.struct(
-            F.greatest(state.at, span.end).alias("at"),
-            F.when(fresh, F.concat(state.pieces, F.array(piece))).otherwise(state.pieces).alias("pieces"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-    rest = lambda state: F.concat(F.array_join(state.pieces, ""), F.substring(text, state.at + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+        before = F.substring(state.part, state.at - state.offset + 1, span.start - state.at)
+        pieces = F.when(span.start >= state.at, F.concat(state.pieces, F.array(F.concat(before, F.lit(marker))))).otherwise(state.pieces)
+        return F.struct(F.greatest(state.at, span.end).alias("at"), state.offset.alias("offset"), state.part.alias("part"), pieces.alias("pieces"))
+
+    def cut_block(done: Column, block: Column) -> Column:
+        at = F.coalesce(F.get(done, F.size(done) - 1).at, F.lit(0))
+        part = F.substring(text, at + 1, F.array_max(F.transform(block, lambda span: span.end)) - at)
+        start = F.struct(at.alias("at"), at.alias("offset"), part.alias("part"), F.array().cast("array<string>").alias("pieces"))
+        end = lambda state: F.struct(state.at.alias("at"), F.array_join(state.pieces, "").alias("text"))
+        return F.when(F.size(block) > 0, F.concat(done, F.array(F.aggregate(block, start, cut, end)))).otherwise(done)
+
+    def rest(done: Column) -> Column:
+        return F.concat(F.array_join(F.transform(done, lambda b: b.text), ""), F.substring(text, F.get(done, F.size(done) - 1).at + 1, F.length(text)))
+
+    nothing = F.array().cast("array<struct<at:int,text:string>>")
+    return F.when(F.size(spans) > 0, F.aggregate(_in_blocks(spans), nothing, cut_block, rest)).otherwise(text)
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
