@@ -22,6 +22,8 @@ FEATURES = 1 << 14
 TRUSTED_DOCUMENTS = 20_000
 # Text like the trusted one scores about 0; texts with half their words junk score below this.
 MIN_SCORE = -0.15
+# The corpus counts for this many n-grams beside the trusted ones, so that few labels say little of what they lack.
+SMOOTHING = 8 * FEATURES
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
@@ -106,11 +108,20 @@ def likelihood_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     counts = feature_counts(docs.select("doc_id", "text"), trusted).toPandas()
     ratios = np.zeros(FEATURES)
     if counts.trusted.sum():
-        share = lambda c: np.log((c + 1) / (c.sum() + FEATURES))
-        ratios[counts.feature] = share(counts.trusted) - share(counts.everything)
+        share = (counts.everything + 1) / (counts.everything.sum() + FEATURES)
+        ratios[counts.feature] = np.log((counts.trusted + SMOOTHING * share) / (counts.trusted.sum() + SMOOTHING) / share)
     return ratios
 
 
+def least_score(ratios: np.ndarray) -> float:
+    """The score that a text needs.
+
+    Text that trusted documents never resemble scores the smallest ratio.  With few trusted
+    documents this lies close to 0, and half of it is then the limit.
+    """
+    return max(MIN_SCORE, float(ratios.min()) / 2)
+
+
 def measures(text: str, ratios: np.ndarray) -> Column:
     """The measures of a text column as one struct (see ``MEASURES``).
 
@@ -137,18 +148,18 @@ def measures(text: str, ratios: np.ndarray) -> Column:
     return arrow_function(measure, f"struct<{MEASURES.replace(' ', ':').replace(',:', ',')}>")(utf8(text))
 
 
-def with_verdict(docs: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` with one more column, the struct ``quality``.
+def with_verdict(docs: DataFrame, ratios: np.ndarray, into: str = "quality") -> DataFrame:
+    """``docs`` with one more column, the struct ``into``, which replaces an input column of that name.
 
     It holds the measures, ``base_failed`` (too short or mostly repetition)
-    and ``kept``, which also asks for a score of at least ``min_score``.  Every
+    and ``kept``, which also asks for a score of at least :func:`least_score`.  Every
     row is judged by its text alone, so repeated rows get equal verdicts.
     """
-    m = F.col("quality")
+    m = F.col(into)
     failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED_PERCENT * m.n_words)
-    return docs.withColumn("quality", measures("text", ratios)).withColumn(
-        "quality",
-        m.withField("base_failed", failed).withField("kept", ~failed & (m.score >= min_score)),
+    return docs.withColumn(into, measures("text", ratios)).withColumn(
+        into,
+        m.withField("base_failed", failed).withField("kept", ~failed & (m.score >= least_score(ratios))),
     )
 
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from shelterspark.llm import quality
 
@@ -36,12 +37,13 @@ def test_measures_match_a_plain_count(odd_documents):
         assert row.kept == (not row.base_failed)
 
 
-def test_scores_prefer_text_like_the_trusted_one(spark):
+@pytest.mark.parametrize("labelled", [20, 4])
+def test_scores_prefer_text_like_the_trusted_one(spark, labelled):
     good = " ".join(f"good{i % 70} calm{i % 50}" for i in range(60))
     bad = " ".join(f"junk{i % 70} spam{i % 50}" for i in range(60))
     docs = spark.createDataFrame([(i, good if i % 2 else bad) for i in range(40)], "doc_id long, text string")
     labels = spark.createDataFrame(
-        [(i, i % 2, 0) for i in range(20)] + [(1, 1, 0), (None, 1, 0), (3, None, None)], "doc_id long, quality int, toxic int"
+        [(i, i % 2, 0) for i in range(labelled)] + [(1, 1, 0), (None, 1, 0), (3, None, None)], "doc_id long, quality int, toxic int"
     )
     ratios = quality.likelihood_ratios(docs, labels)
     kept = {r.doc_id for r in quality.with_verdict(docs, ratios).where("quality.kept").collect()}
