@@ -20,9 +20,12 @@ BLOCK = 128
 
 
 class Vocabulary:
-    """Units, classes and in-class log-probabilities of subwords, from their counts."""
+    """Units, classes and in-class log-probabilities of subwords, from their counts.
 
-    def __init__(self, counts: np.ndarray):
+    ``opens`` marks those that open a word or end a text; by default all do.
+    """
+
+    def __init__(self, counts: np.ndarray, opens: np.ndarray | None = None):
         order = np.argsort(-counts, kind="stable")
         rank = np.empty(len(counts), np.int64)
         rank[order] = np.arange(len(counts))
@@ -31,6 +34,8 @@ class Vocabulary:
         smooth = counts + 1.0
         within = np.bincount(self.cls, smooth, minlength=CLASSES)
         self.within = np.log(smooth / within[self.cls])
+        opening = smooth if opens is None else smooth * opens
+        self.opening = (np.bincount(self.cls, opening, minlength=CLASSES) / np.maximum(within, 1e-9)).astype(np.float32)
         self.prior = np.log(np.maximum(within, 1.0) / within.sum())
 
 
@@ -97,8 +102,14 @@ def train_step(
 
 
 def log_probabilities(model: list[np.ndarray], vocabulary: Vocabulary, ids: np.ndarray) -> np.ndarray:
-    """The natural log-probability of each of ``ids``, whose last is the end that also opens the text.
+    """The natural log-probability of each of ``ids`` (see :func:`log_chances`)."""
+    return log_chances(model, vocabulary, ids)[0]
+
+
+def log_chances(model: list[np.ndarray], vocabulary: Vocabulary, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The natural log-probability of each of ``ids``, and that of any opening subword in its place.
 
+    The last id is the end, which also stands before the text.
     Windows of ``CONTEXT`` positions overlap, and each scores its last ``STRIDE``, so every
     id is scored once and sees at least ``CONTEXT - STRIDE`` positions before it, or all.
     """
@@ -114,6 +125,7 @@ def log_probabilities(model: list[np.ndarray], vocabulary: Vocabulary, ids: np.n
     # One array serves all blocks, as fresh memory costs more than the sums in it.
     room = np.empty((min(blocks, BLOCK) * STRIDE, CLASSES), np.float32)
     shares, scale = np.exp(bias), np.float32(WIDTH**-0.5)
+    both, opening = np.stack([shares, shares * vocabulary.opening], 1), np.empty(len(ids))
     for at in range(0, blocks, BLOCK):
         part = units[at * STRIDE : (at + BLOCK) * STRIDE + CONTEXT - STRIDE]
         last = part[CONTEXT - STRIDE :]
@@ -129,8 +141,10 @@ def log_probabilities(model: list[np.ndarray], vocabulary: Vocabulary, ids: np.n
         logits = _safe(np.matmul(hidden[: len(wanted)], out, out=room[: len(wanted)]))
         place = slice(at * STRIDE, at * STRIDE + len(wanted))
         total[place] += logits[np.arange(len(wanted)), wanted]
-        total[place] -= np.log(np.exp(logits, out=logits) @ shares)
-    return total
+        whole, opens = np.log(np.exp(logits, out=logits) @ both).T
+        total[place] -= whole
+        opening[place] = opens - whole
+    return total, opening
 
 
 def _safe(x: np.ndarray) -> np.ndarray:

@@ -7,8 +7,8 @@ whose weights are averaged.  Last, every document is scored whole.
 
 The attention model spells words out.  As most running text repeats well-known
 words, each known word keeps its share of the corpus less a discount, and the
-spelling shares out what the discounts leave.  This is again a proper
-distribution.
+spelling shares out what the discounts leave.  A spelled word counts with the chance
+that it ends where it does, so all words and the end share one distribution.
 
 Texts also repeat their own words.  After ``t`` words, a text's own counts stand for
 ``t / (t + COPIED)`` of the probability, and the model for the rest.
@@ -16,6 +16,7 @@ Texts also repeat their own words.  After ``t`` words, a text's own counts stand
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -46,6 +47,8 @@ DISTINCT = 1 << 18
 PART = 4096
 SUBWORDS = 50_257
 END_WORD, END_ID = b" ", np.array([SUBWORDS - 1], np.uint32).tobytes()
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 # Fills up the last window of a text.
 PADDING = -1
 
@@ -104,6 +107,27 @@ def repeats(words: list[bytes]) -> np.ndarray:
     return np.array([*(next(times[word]) for word in words), 0])
 
 
+def word_openers(definition: str) -> np.ndarray:
+    """Which subwords may open a word, those that begin with its one space, or are the end."""
+    opens = np.zeros(SUBWORDS, bool)
+    for subword, number in json.loads(definition)["model"]["vocab"].items():
+        opens[number] = subword.rfind(SPACE) == 0
+    opens[SUBWORDS - 1] = True
+    return opens
+
+
+def spelled(subwords: np.ndarray, opening: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The log-probability of each word, and last of the end, from those of their subwords.
+
+    A word is complete only where another one opens.  So its subwords count together with
+    that chance behind it, given that the place before it opened a word as well.
+    """
+    first = np.cumsum(lengths) - lengths
+    words = np.add.reduceat(subwords, first) - opening[first]
+    words[:-1] += opening[first[1:]]
+    return words
+
+
 def corpus_counts(training: DataFrame, definition: str) -> DataFrame:
     """How often each word key (``subword`` false) occurs in ``text``, and each subword id (true) in its distinct words.
 
@@ -202,8 +226,7 @@ def scores(
         for data in texts.to_pylist():
             words = data.lower().split()
             subwords, lengths = ids.text(words)
-            spelling = attention.log_probabilities(model, vocabulary, subwords)
-            found = np.log(left) + np.add.reduceat(spelling, np.cumsum(lengths) - lengths)
+            found = np.log(left) + spelled(*attention.log_chances(model, vocabulary, subwords), lengths)
             with np.errstate(divide="ignore"):
                 found = np.logaddexp(found, np.log(repeats(words) / COPIED))
             counts = known.text(words)
@@ -241,7 +264,7 @@ def scored(docs: DataFrame, held_out: Column, tokenizer_path: str) -> DataFrame:
     counts = stored(corpus_counts(training, definition), "corpus-counts")
     subwords, found = np.zeros(SUBWORDS), counts.where("subword").toPandas()
     subwords[found.key] = found.n
-    vocabulary = attention.Vocabulary(subwords)
+    vocabulary = attention.Vocabulary(subwords, word_openers(definition))
     words = counts.where("not subword").select("key", "n")
     total = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct"),

@@ -39,6 +39,22 @@ def test_probabilities_of_all_next_ids_sum_to_one(model, vocabulary, length):
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_all_next_words_and_the_end_share_one_distribution():
+    opens = np.array([True, True, False, False, True])
+    vocabulary = attention.Vocabulary(np.array([400.0, 300.0, 60.0, 40.0, 100.0]), opens)
+    model = attention.new_model(vocabulary)
+    model[5][5:] = -50  # classes without subwords
+    for before in ([], [0], [1, 2, 3], [0, 1, 1]):
+        total, words = 0.0, [[]]
+        for length in range(6):
+            for word in words:
+                ids = np.array([*before, *word, 4])
+                lengths = np.array([len(part) for part in (before, word, [4]) if part])
+                total += np.exp(scoring.spelled(*attention.log_chances(model, vocabulary, ids), lengths)[int(bool(before))])
+            words = [[*word, i] for word in words for i in (range(5) if word else (0, 1)) if word == [] or i in (2, 3)]
+        assert total == pytest.approx(1, abs=0.01)
+
+
 def test_ids_are_scored_once_with_their_own_past(model, vocabulary):
     ids = np.random.default_rng(3).integers(0, 5000, 70)
     query, key, value, direct, out, bias, distance = [w.astype(np.float64) for w in model]
