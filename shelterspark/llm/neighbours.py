@@ -183,13 +183,20 @@ def nearest(vectors: DataFrame, is_query: Column) -> DataFrame:
     x = np.array([v for v in sample if len(v) == length], np.float64).reshape(-1, length)
     router = fit_router(x, PARTS)
 
+    place = arrow_function(lambda data: pa.array(router.order(matrix(data))[:, 0]), "long")
+    indexed = rows.select("vec_id", "vector", place("vector").alias("part"))
+    held = np.zeros(router.weights[3].size, np.int64)
+    for row in indexed.groupBy("part").agg(F.count_distinct("vec_id").alias("n")).collect():
+        held[row.part] = row.n
+
     def route(data: pa.Array) -> pa.Array:
-        order = router.order(matrix(data))[:, : router.probes]
-        return pa.ListArray.from_arrays(np.arange(0, order.size + 1, order.shape[1], np.int32), order.ravel())
+        """The most probable parts, and as many more as it takes to fill all places beside the query itself."""
+        order = router.order(matrix(data))
+        enough = (np.cumsum(held[order], axis=1) <= NEAREST).sum(axis=1) + 1
+        return pa.array([parts[:n] for parts, n in zip(order, np.maximum(enough, router.probes))], pa.list_(pa.int64()))
 
-    placed = rows.withColumn("parts", arrow_function(route, "array<long>")("vector"))
-    indexed = placed.select("vec_id", "vector", F.get("parts", F.lit(0)).alias("part"))
-    asked = placed.where("is_query").select(F.col("vec_id").alias("query_id"), "vector", F.explode("parts").alias("part"))
+    routed = rows.where("is_query").withColumn("parts", arrow_function(route, "array<long>")("vector"))
+    asked = routed.select(F.col("vec_id").alias("query_id"), "vector", F.explode("parts").alias("part"))
 
     def blocks(side: DataFrame, size: int) -> Column:
         counts = {r.part: math.ceil(r["count"] / size) for r in side.groupBy("part").count().collect()}

@@ -41,3 +41,11 @@ def test_odd_vectors_take_no_part(spark):
     expected = [(q, n + 1, *pair) for q, pairs in exact(np.arange(5), np.array(good), range(5)) for n, pair in enumerate(pairs)]
     assert [tuple(r) for r in found] == expected
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_small_parts_still_fill_all_places(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(5, 8))[rng.integers(0, 5, 150)] + 0.05 * rng.normal(size=(150, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.lit(True)).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(150), 20)
