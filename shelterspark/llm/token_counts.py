@@ -19,6 +19,7 @@ from shelterspark.llm.subwords import SubwordEncoder
 from shelterspark.sources.layers import new_work_folder, path_exists
 
 MAX_TOKENS = 512
+COPY_PARTS = 64
 CACHE = "content string, tokenizer string, n_tokens long"
 
 
@@ -61,8 +62,12 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
         .select("content", F.lit(version).alias("tokenizer"), counted("text", definition).alias("n_tokens"))
         .write.mode("append").parquet(cache_path)
     )
-    sizes = texts.select("doc_id", "content", F.octet_length("text").cast("long").alias("n_bytes"))
-    return sizes.join(cached(), "content").select("doc_id", "n_bytes", "n_tokens")
+    # A text with very many copies meets its count in several places, each with some of the copies.
+    sizes = texts.select(
+        "doc_id", "content", F.octet_length("text").cast("long").alias("n_bytes"), F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).alias("part")
+    )
+    counts = sizes.select("content", "part").distinct().join(cached(), "content")
+    return sizes.join(counts, ["content", "part"]).select("doc_id", "n_bytes", "n_tokens")
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
