@@ -47,8 +47,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     return levelled.select("source_key", "source_size", target.alias("target"))
 
 
-def with_shares(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """``docs`` with one more column, ``mix``: size, source_size, target and taken.
+def with_shares(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, into: str = "mix") -> DataFrame:
+    """``docs`` with one more column, ``into`` (replacing one of that name): size, source_size, target and taken.
 
     Sizes are in words; ``taken`` counts the words that the mix takes from the
     row, repeats included.  NULL is a source of its own, sorted last.  Texts that
@@ -77,8 +77,8 @@ def with_shares(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs:
     return (
         rows.join(ranges, ["source_key", "key_range"])
         .withColumn("before", before)
-        .select("document", F.struct("size", "source_size", "target", taken.alias("taken")).alias("mix"))
-        .select("document.*", "mix")
+        .select("document", F.struct("size", "source_size", "target", taken.alias("taken")).alias("_shares"))
+        .select(*(F.col("document")[c].alias(c) for c in docs.columns if c != into), F.col("_shares").alias(into))
     )
 
 
@@ -89,7 +89,7 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int =
     ``n_chars`` follows the text.
     """
     m = F.col("_mix")
-    shares = with_shares(docs, weights, max_epochs).withColumnRenamed("mix", "_mix").where(m.taken > 0)
+    shares = with_shares(docs, weights, max_epochs, "_mix").where(m.taken > 0)
     limits = F.concat(
         F.array_repeat(m["size"], (m.taken / m["size"]).cast("int")),
         F.when(m.taken % m["size"] > 0, F.array(m.taken % m["size"])).otherwise(F.array().cast("array<bigint>")),
