@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelterspark.functions.places import with_places
 from shelterspark.llm.common import stored
+from shelterspark.sources.layers import new_work_folder
 
 # Consecutive nodes that share a parent.
 RUN = 16
@@ -42,20 +44,8 @@ def siblings(path: str) -> Column:
 
 
 def ranked(rows: DataFrame, *order: str) -> DataFrame:
-    """Adds each row's ``place`` in its ``tree``, from 0, and the tree's ``size``.
-
-    ``order`` must tell all rows of a tree apart.  The rows are sorted in ranges, and
-    only the counts of the ranges are summed up.
-    """
-    keys = ("tree", *order)
-    number = F.monotonically_increasing_id()  # consecutive within a partition, whose number stands above bit 33
-    rows = stored(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("number", number), "ranked")
-    rows = rows.withColumn("part", F.shiftrightunsigned("number", 33))
-    counts = rows.groupBy("tree", "part").agg(F.min("number").alias("first"), F.count("*").alias("n"))
-    tree = Window.partitionBy("tree")
-    before = F.sum("n").over(tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    counts = counts.select("tree", "part", (F.coalesce(before, F.lit(0)) - F.col("first")).alias("shift"), F.sum("n").over(tree).alias("size"))
-    return rows.join(counts, ["tree", "part"]).withColumn("place", F.col("number") + F.col("shift")).drop("number", "part", "shift")
+    """Adds each row's ``place`` in its ``tree``, from 0, and the tree's ``size``."""
+    return with_places(rows, "tree", order, new_work_folder(rows.sparkSession, "ranked"))
 
 
 def with_siblings(nodes: DataFrame) -> DataFrame:
