@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterspark import config as C
+from shelterspark.functions.quantiles import exact_quantile
 from shelterspark.operators import cleaning, forecast, history, marts, reports, scenarios, scoring, strain
 from shelterspark.plans.ingest import BronzeStore, ingest_workbooks, read_bronze
 from shelterspark.plans.pipeline import (
@@ -321,8 +322,8 @@ def exported_location_day(spark: SparkSession, folder: str, root: str | None = N
 
 def median_received_at(deliveries: DataFrame):
     """The median landing time of the deliveries (a single value)."""
-    micros = F.percentile(F.unix_micros(F.col("received_at").cast("timestamp")), 0.5)
-    return deliveries.agg(F.timestamp_micros(micros.cast("bigint"))).first()[0]
+    landed = deliveries.select(F.unix_micros(F.col("received_at").cast("timestamp")).alias("landed"))
+    return exact_quantile(landed, "landed", 0.5).select(F.timestamp_micros(F.col("landed").cast("bigint"))).first()[0]
 
 
 def _fold_deliveries(spark: SparkSession, folder: str, stores: Stores, cutoff, marts_to_keep: tuple[str, ...]) -> None:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelterspark import config as C
 from shelterspark.operators import cleaning, marts
@@ -42,17 +44,42 @@ def test_a_delivery_adds_only_what_it_mentions(spark):
     kept = tuple(upsert.MARTS)
     for delivery in (many, one):
         upsert.upsert(spark, cleaning.standardize_returns(delivery), store, kept)
-    added = lambda path: spark.read.parquet(f"{path}/batch=1").count()
-    assert [added(store.returns), *(added(store.mart(name)) for name in kept)] == [1, 28, 1, 1]
+    added = {name: spark.read.parquet(f"{store.path(name)}/batch=1").count() for name in (upsert.RETURNS, *kept)}
+    assert added == {upsert.RETURNS: 1, "location_totals": 1, "location_day": 28, "system_day": 1}
     # What a job leaves that was stopped while it wrote a batch.
-    os.makedirs(os.path.join(store.returns.removeprefix("file:"), "batch=2", "_temporary"))
+    os.makedirs(os.path.join(store.path(upsert.RETURNS).removeprefix("file:"), "batch=2", "_temporary"))
     silver = cleaning.build_silver(many, one)
     assert_same_rows(upsert.read_silver(spark, store), silver)
-    upsert.compact(spark, store)
+    assert upsert.replaced_folders(spark, store) == []
+    for name in (upsert.RETURNS, *kept):
+        upsert.compact(spark, store, name)
+    replaced = upsert.replaced_folders(spark, store)
+    assert sorted(os.path.relpath(path, store.root) for path in replaced) == sorted(f"{n}/batch={i}" for n in added for i in range(2))
+    for folder, name in (os.path.split(path.removeprefix("file:")) for path in replaced):
+        os.rename(f"{folder}/{name}", f"{folder}/old-{name}")
     upsert.upsert(spark, cleaning.standardize_returns(one), store, kept)
     assert_same_rows(upsert.read_silver(spark, store), silver)
-    for name, mart in upsert.MARTS.items():
-        assert_same_rows(upsert.read_mart(spark, store, name), mart.build(silver))
+    rebuilt = {"location_totals": marts.location_day_totals, "location_day": marts.build_location_day, "system_day": marts.build_system_day}
+    for name, build in rebuilt.items():
+        assert_same_rows(upsert.read_mart(spark, store, name), build(silver))
+
+
+def test_a_delivery_reads_only_the_folders_it_touches(spark):
+    store = upsert.Stores(new_work_folder(spark, "stores"), parts=50)
+    codes = [f"Z1A 1A{i}" for i in range(10)]
+    first = cleaning.standardize_returns(returns(spark, 1, [(f"2024-{m:02d}-01", code, "10") for m in range(1, 7) for code in codes]))
+    second = cleaning.standardize_returns(returns(spark, 2, [("2024-03-01", codes[0], "90"), ("TBD", codes[0], "5")]))
+    upsert.upsert(spark, first, store, tuple(upsert.MARTS))
+    part = second.select(F.pmod(F.hash(C.LOCATION), F.lit(50))).first()[0]
+    spoilt = [f for f in glob.glob(f"{store.root.removeprefix('file:')}/silver_returns/**/*.parquet", recursive=True) if "=202403/" not in f]
+    spoilt += [f for f in glob.glob(f"{store.root.removeprefix('file:')}/location_*/**/*.parquet", recursive=True) if f"_part={part}/" not in f]
+    assert len(spoilt) > 50
+    for path in spoilt:
+        with open(path, "wb") as file:
+            file.write(b"not to be read")
+    upsert.upsert(spark, second, store, tuple(upsert.MARTS))
+    added = {name: spark.read.parquet(f"{store.path(name)}/batch=1").agg(F.max("occupied_sum")).first()[0] for name in upsert.MARTS}
+    assert added == {"location_totals": 90, "location_day": 90, "system_day": 180}
 
 
 def test_ingest_restarts_after_a_stop_during_the_first_log_write(spark, small):
