@@ -19,7 +19,7 @@ from shelterspark.llm.common import stored, table
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     ratios = quality.likelihood_ratios(docs, table(spark, tables, "labels"))
-    return quality.with_verdict(docs, ratios).where("quality.kept").select(*docs.columns)
+    return quality.with_verdict(docs, ratios, "_verdict").where("_verdict.kept").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -36,8 +36,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replaces every secret in the texts; the documents stay."""
-    text = secrets.redacted(F.col("text"), F.col("secrets"))
-    clean = secrets.with_secrets(docs).withColumn("text", text)
+    text = secrets.redacted(F.col("text"), F.col("_secrets"))
+    clean = secrets.with_secrets(docs, into="_secrets").withColumn("text", text)
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

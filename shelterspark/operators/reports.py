@@ -221,6 +221,8 @@ def quality_pass(location_day: DataFrame, system_day: DataFrame) -> DataFrame:
 
     no_day, profile = F.lit(None), mart_profile(location_day)
     parts = [figures(profile, "profile", F.lit(c), no_day, c) for c in ("n_rows", "n_locations")]
+    ends = profile.select("first_date", "last_date", F.lit(None).alias("value"))
+    parts += [figures(ends, "profile", F.lit(c), F.col(c), "value") for c in ("first_date", "last_date")]
     parts += [
         figures(top_peak_pressure(location_day), "top_peak_pressure", F.col(C.LOCATION), no_day, "p95_utilization_28d"),
         figures(top_full_rate(location_day), "top_full_rate", F.col(C.LOCATION), no_day, "full_rate_7d"),

@@ -12,11 +12,12 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelterspark.operators import reports, scenarios, scoring
-from shelterspark.operators.cleaning import build_silver, quality_report, standardize_returns
+from shelterspark.operators.cleaning import QUALITY_FLAGS, build_silver
 from shelterspark.operators.marts import build_location_day, build_system_day
-from shelterspark.plans.ingest import BronzeStore, ingest_workbooks, read_bronze
+from shelterspark.plans.ingest import BronzeStore, committed_loads, ingest_workbooks, read_bronze
 from shelterspark.sources.layers import overwrite_layer, read_layer
 
 log = logging.getLogger(__name__)
@@ -54,11 +55,16 @@ class Layers:
 
 def silver_job(spark: SparkSession, bronze: DataFrame, layers: Layers) -> DataFrame:
     """Replace the silver table, log its quality figures and return the table."""
-    overwrite_layer(build_silver(bronze), layers.silver)
-    silver = read_layer(spark, layers.silver)
-    figures = quality_report(silver, standardize_returns(bronze)).first()
-    log.info("silver: %s", figures.asDict())
-    return silver
+    write_silver(bronze, layers)
+    return read_layer(spark, layers.silver)
+
+
+def write_silver(bronze: DataFrame, layers: Layers) -> int:
+    """Replace the silver table and return its number of rows; quality figures are taken on the way."""
+    shares = {name: F.avg(F.col(name).cast("double")) for name in QUALITY_FLAGS}
+    figures = overwrite_layer(build_silver(bronze), layers.silver, **shares)
+    log.info("silver: %s", figures)
+    return figures["n_rows"]
 
 
 def location_day_job(spark: SparkSession, silver: DataFrame, layers: Layers) -> DataFrame:
@@ -76,16 +82,22 @@ def system_day_job(spark: SparkSession, silver: DataFrame, layers: Layers) -> Da
 def refresh_all_layers(
     spark: SparkSession, rows: DataFrame, deliveries: DataFrame, root: str
 ) -> DataFrame:
-    """Append bronze, then replace silver and both marts; one row per layer with its size."""
+    """Append bronze, then replace silver and both marts; one row per layer with its size.
+
+    No layer is read again to be counted: bronze knows its size from the commit log, and the
+    others count their rows while they are written.
+    """
     layers = Layers(root)
     ingest_workbooks(spark, rows, deliveries, layers.bronze)
-    bronze = read_bronze(spark, BronzeStore(layers.bronze))
-    silver = silver_job(spark, bronze, layers)
+    store = BronzeStore(layers.bronze)
+    n_bronze = committed_loads(spark, store).agg(F.sum("rows_appended")).first()[0] or 0
+    n_silver = write_silver(read_bronze(spark, store), layers)
+    silver = read_layer(spark, layers.silver)
     counts = [
-        ("bronze", bronze.count()),
-        ("silver", silver.count()),
-        ("location_day", location_day_job(spark, silver, layers).count()),
-        ("system_day", system_day_job(spark, silver, layers).count()),
+        ("bronze", n_bronze),
+        ("silver", n_silver),
+        ("location_day", overwrite_layer(build_location_day(silver), layers.location_day)["n_rows"]),
+        ("system_day", overwrite_layer(build_system_day(silver), layers.system_day)["n_rows"]),
     ]
     return spark.createDataFrame(counts, "layer string, n_rows bigint")
 
@@ -95,11 +107,14 @@ def write_reports(spark: SparkSession, layers: Layers) -> DataFrame:
     mart, system_day = read_layer(spark, layers.location_day), read_layer(spark, layers.system_day)
     stored = lambda name: f"{layers.reports}/{name}"
     overwrite_layer(scoring.risk_classes(mart), stored("risk_classes"))
-    overwrite_layer(scenarios.location_impact(scenarios.demand_scenario(mart)), stored("location_impact"))
+    scenario = scenarios.demand_scenario(mart)
+    overwrite_layer(scenarios.location_impact(scenario), stored("location_impact"))
     classes, impact = read_layer(spark, stored("risk_classes")), read_layer(spark, stored("location_impact"))
     found = {
         "system_summary": reports.system_summary(system_day),
-        "top_mean_utilization": reports.top_mean_utilization(scoring.location_summary(mart)),
+        "location_summary": classes.select(*scoring.SUMMARY_COLUMNS),
+        "scenario_impact": scenarios.scenario_impact(scenario),
+        "top_mean_utilization": reports.top_mean_utilization(classes),
         "top_pressure_index": reports.top_pressure_index(classes),
         "risk_counts": scoring.risk_counts(classes),
         "danger_zones": reports.danger_zones(impact),

@@ -10,29 +10,22 @@ folder (``spark.checkpoint.dir``) unless a caller passes its own root.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the session must name one: a machine-local temporary folder
-    would not be visible to the other executors.  A session running in local
-    mode without one gets a fresh folder of its own, which is then also set
-    as the session's checkpoint folder.
+    The session must name one, as a temporary folder of one machine would not
+    be visible to the others.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "no shared folder: set spark.checkpoint.dir (or pass an explicit root)"
-            )
-        root = tempfile.mkdtemp(prefix="shelterspark-")
-        spark.sparkContext.setCheckpointDir(root + "/rdd")
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir (or pass an explicit root)")
     return root.rstrip("/")
 
 
@@ -56,12 +49,12 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def overwrite_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the layer at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def overwrite_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), **figures: Column) -> dict:
+    """Replace the layer at ``path`` with ``df``; its ``n_rows`` and other ``figures`` are taken while it is written."""
+    taken = Observation()
+    observed = df.observe(taken, F.count(F.lit(1)).alias("n_rows"), *(column.alias(name) for name, column in figures.items()))
+    observed.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return taken.get
 
 
 def _batches(spark: SparkSession, path: str, inside: str = "") -> list[int]:
