@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterspark import config as C
-from shelterspark.functions import clip, flag, safe_div
-from shelterspark.operators.cleaning import require_columns
+from shelterspark.functions import clip, flag, null_if_missing, safe_div
+from shelterspark.operators.cleaning import require_columns, survivor_order
 
 TOTALS_COLUMNS = (
     C.LOCATION,
@@ -209,6 +209,35 @@ def build_system_day(silver: DataFrame) -> DataFrame:
     return with_day_ratios(totals).select(*SYSTEM_DAY_COLUMNS)
 
 
+def system_day_without_gaps(standard: DataFrame, longest: int = 28) -> DataFrame:
+    """Daily totals in which a programme's last report stands in for returns that it skipped.
+
+    ``standard`` holds typed returns.  Up to ``longest`` dates in a row between two reports of a
+    programme are filled in; a longer break means that it was closed.  Reports are picked by
+    programme and date, so a report that silver gives up to another programme's counts here.
+    """
+    report = F.row_number().over(Window.partitionBy("PROGRAM_ID", C.DATE).orderBy(*survivor_order()))
+    reports = standard.dropna(subset=["PROGRAM_ID", C.DATE]).withColumn("nth", report).where("nth = 1")
+    reports = reports.withColumn(C.LOCATION, null_if_missing(F.col(C.LOCATION)))
+    skipped = F.date_diff(F.lead(C.DATE).over(Window.partitionBy("PROGRAM_ID").orderBy(C.DATE)), C.DATE) - 1
+    last = F.when(skipped <= longest, skipped).otherwise(0)
+    days = with_location_type(reports).select(
+        "PROGRAM_ID", F.col(C.DATE).alias("reported"), "location_type", C.OCCUPIED, C.ACTUAL, F.coalesce(last, F.lit(0)).alias("skipped")
+    )
+    days = days.withColumn("ahead", F.explode(F.sequence(F.lit(0), "skipped"))).withColumn(C.DATE, F.date_add("reported", F.col("ahead")))
+    own = F.col("ahead") == 0
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    sums = days.groupBy(C.DATE, "location_type").agg(
+        F.count_if(own).alias("n_reported"),
+        F.count_if(~own).alias("n_filled"),
+        total(F.when(own, F.col(C.OCCUPIED))).alias("occupied_reported"),
+        total(F.when(own, F.col(C.ACTUAL))).alias("actual_reported"),
+        total(C.OCCUPIED).alias("occupied_filled"),
+        total(C.ACTUAL).alias("actual_filled"),
+    )
+    return sums.withColumns({f"utilization_{kind}": safe_div(f"occupied_{kind}", f"actual_{kind}") for kind in ("reported", "filled")})
+
+
 def sector_day_totals(silver: DataFrame) -> DataFrame:
     """The system-day measures per date and client sector (sectors compared as stored)."""
     totals = daily_totals(silver, (C.DATE, C.SECTOR))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelterspark import config as C
 from shelterspark.functions.quantiles import exact_quantile
-from shelterspark.operators import cleaning, forecast, history, marts, reports, scenarios, scoring, strain
+from shelterspark.operators import cleaning, forecast, history, marts, relief, reports, scenarios, scoring, strain
 from shelterspark.plans.ingest import BronzeStore, ingest_workbooks, read_bronze
 from shelterspark.plans.pipeline import (
     Layers,
@@ -271,6 +271,22 @@ def spellings(spark: SparkSession, folder: str) -> DataFrame:
     return strain.site_spelling_audit(location_day_totals(spark, folder))
 
 
+def new_beds(spark: SparkSession, folder: str) -> DataFrame:
+    return relief.place_new_beds(stored_location_day(spark, folder))
+
+
+def placed_overflow(spark: SparkSession, folder: str) -> DataFrame:
+    return relief.overflow_placement(silver(spark, folder))
+
+
+def robust_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return relief.watchlist_robustness(scoring.pressure_index_scores(scoring.location_summary(stored_location_day(spark, folder))))
+
+
+def gapless_system_day(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.system_day_without_gaps(standardized(spark, folder))
+
+
 # Jobs that maintain stored layers.  Unless given a root, each writes under a fresh folder of its
 # own inside the session's shared folder (``spark.checkpoint.dir``) and
 # returns the stored result.
