@@ -86,6 +86,14 @@ def test_totals_of_a_few_returns(spark):
     assert values(marts.sector_day_totals(silver), C.SECTOR) == {"Men": (100, 150, 50, 2, 100 / 150, 0.25), "Women": (104, 100, 0, 1, 1.04, 0)}
 
 
+def test_flags_are_counted(spark):
+    day = dt.date(2024, 1, 1)
+    flags = [(True, False), (True, True), (False, True), (False, False), (False, True)]
+    rows = [(day, "A", "Men", 1.0, 1.0, 0.0, *pair) for pair in flags]
+    (found,) = marts.location_day_totals(spark.createDataFrame(rows, f"{SILVER}, is_missing_capacity boolean, is_over_capacity boolean")).collect()
+    assert (found.n_missing_capacity, found.n_over_capacity) == (2, 3)
+
+
 def test_rolling_measures(spark):
     # Every second day, with some days without capacity; their order in the table is mixed.
     days = [(dt.date(2024, 1, 1) + dt.timedelta(2 * i), "A", None, 0.0 if i % 9 == 4 else 100.0, 80.0 + i * 7 % 25, i % 5 * 10.0) for i in range(40)]
