@@ -10,6 +10,7 @@ folder (``spark.checkpoint.dir``) unless a caller passes its own root.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,12 +21,19 @@ from pyspark.sql.types import StructType
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The session must name one, as a temporary folder of one machine would not
-    be visible to the others.
+    On a cluster the session must name one: a machine-local temporary folder
+    would not be visible to the other executors.  A session running in local
+    mode without one gets a fresh folder of its own, which is then also set
+    as the session's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("no shared folder: set spark.checkpoint.dir (or pass an explicit root)")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir (or pass an explicit root)"
+            )
+        root = tempfile.mkdtemp(prefix="shelterspark-")
+        spark.sparkContext.setCheckpointDir(root + "/rdd")
     return root.rstrip("/")
 
 

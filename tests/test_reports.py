@@ -169,7 +169,10 @@ def test_the_quality_pass_holds_its_reports(spark, small):
     found = jobs.quality_pass(spark, small).collect()
     values = lambda section: {(r.item, r.day): r.value for r in found if r.section == section}
     profile = jobs.profile(spark, small).first()
-    assert values("profile") == {("n_rows", None): profile.n_rows, ("n_locations", None): profile.n_locations}
+    assert values("profile") == {
+        ("n_rows", None): profile.n_rows, ("n_locations", None): profile.n_locations,
+        ("first_date", profile.first_date): None, ("last_date", profile.last_date): None,
+    }
     assert {item for item, _ in values("top_full_rate")} == {r[0] for r in jobs.full_rate(spark, small).collect()}
     assert len(values("daily_utilization")) == jobs.system_day(spark, small).count()
 
