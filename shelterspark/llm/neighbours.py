@@ -4,6 +4,10 @@ The neighbour graph of a sample is cut into balanced parts with few edges betwee
 them, and a small classifier learns which part a vector belongs to.  It places
 every vector in its most probable part, and sends each query to several.  Inside
 those parts all vectors are compared exactly.
+
+Larger tables get more parts, so a query searches a smaller share of them.  Parts
+that lie close together share a shelf, and a query gets one list of candidates
+from each shelf, however many of its parts it searches.
 """
 
 from __future__ import annotations
@@ -22,13 +26,18 @@ from shelterspark.llm.common import arrow_function, table
 NEAREST = 20
 # The partitions are learned from at most this many vectors; all are indexed.
 SAMPLE = 8192
+# A part for every so many vectors, within bounds: the sample needs 32 vectors to learn a part.
+ROWS_A_PART = 400
+FEWEST_PARTS, MOST_PARTS = 16, SAMPLE // 32
 # Their number is fixed, so that a query's partial results do not grow with the table.
-PARTS = 16
+SHELVES = 16
 GRAPH_NEIGHBOURS = 16
 # Queries go to as many parts as find this share of neighbours in the sample.
 SAMPLE_RECALL = 0.94
 # Rows and queries that one task compares at a time.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 5_000
+# Pairs whose exact scores are taken at once.
+BLOCK_PAIRS = 1 << 16
 
 
 @dataclass
@@ -145,26 +154,60 @@ def usable(vector: str) -> Column:
     return F.coalesce(~F.exists(vector, bad) & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
+def _without_spare_copies(x: np.ndarray) -> np.ndarray:
+    """Which rows to compare: of equal vectors the first ``NEAREST + 1``.
+
+    Rows come in the order of their ids, and equal scores are ranked by id, so the others never
+    reach a list, not even that of one of the first.
+    """
+    rows = np.ascontiguousarray(x).view(np.dtype((np.void, x.dtype.itemsize * x.shape[1]))).ravel()
+    copy = np.unique(rows, return_inverse=True)[1]
+    order = np.argsort(copy, kind="stable")
+    first = np.searchsorted(copy[order], copy[order])
+    return np.sort(order[np.arange(len(x)) - first <= NEAREST])
+
+
 def _compare(key: tuple, queries: pa.Table, rows: pa.Table) -> pa.Table:
-    """The nearest rows of one block for every query, exactly."""
+    """The nearest rows of one block for every query among the parts that it searches, exactly."""
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
     if not len(queries) or not len(rows):
         return schema.empty_table()
     ids, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    x, q = matrix(rows["vector"].combine_chunks())[first], matrix(queries["vector"].combine_chunks())
+    x = matrix(rows["vector"].combine_chunks())[first]
+    kept = _without_spare_copies(x)
+    part = rows["part"].to_numpy()[first][kept]
+    order = np.argsort(part, kind="stable")
+    ids, x, part = ids[kept][order], x[kept][order], part[order]
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    spans = {part[at]: (at, end) for at, end in zip(starts, [*starts[1:], len(part)])}
+    query_ids, q = queries["query_id"].to_numpy(), matrix(queries["vector"].combine_chunks())
+    # Ties survive the first selection; their sums are then taken in one fixed order.
+    slack = 1e-9 * np.linalg.norm(q, axis=1, keepdims=True) * np.linalg.norm(x, axis=1).max()
+    parts = queries["parts"].combine_chunks()
+    asked, asking = parts.flatten().to_numpy(), np.repeat(np.arange(len(q)), parts.value_lengths().to_numpy())
     found = []
     for at in range(0, len(q), 256):
-        rough = q[at : at + 256] @ x.T
-        for query_id, vector, scores in zip(queries["query_id"].to_numpy()[at:], q[at:], rough):
-            # One more than asked for, as the query itself may be among them; the
-            # slack keeps all ties, whose sums are then taken in one fixed order.
-            k = min(NEAREST + 1, len(ids))
-            near = np.flatnonzero(scores >= np.partition(scores, -k)[-k] - 1e-9 * np.abs(scores).max())
-            near = near[ids[near] != query_id]
-            exact = (x[near] * vector).sum(axis=1)
-            best = np.lexsort((ids[near], -exact))[:NEAREST]
-            found.append((np.full(len(best), query_id), ids[near][best], exact[best]))
-    return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], schema=schema)
+        here = (asking >= at) & (asking < at + 256)
+        near = []
+        for number in np.intersect1d(asked[here], part):
+            who, (start, end) = asking[here & (asked == number)], spans[number]
+            rough = q[who] @ x[start:end].T
+            # One more than asked for, as the query itself may be among them.
+            k = min(NEAREST + 1, end - start)
+            who_near, row = np.nonzero(rough >= np.partition(rough, -k, axis=1)[:, [-k]] - slack[who])
+            near.append((who[who_near], row + start))
+        if not near:
+            continue
+        who, row = (np.concatenate(side) for side in zip(*near))
+        others = ids[row] != query_ids[who]
+        who, row = who[others], row[others]
+        pieces = [slice(i, i + BLOCK_PAIRS) for i in range(0, len(who), BLOCK_PAIRS)]
+        exact = np.concatenate([np.zeros(0), *((x[row[piece]] * q[who[piece]]).sum(axis=1) for piece in pieces)])
+        order = np.lexsort((ids[row], -exact, who))
+        who, row, exact = who[order], row[order], exact[order]
+        best = np.arange(len(who)) - np.searchsorted(who, who) < NEAREST
+        found.append((query_ids[who[best]], ids[row[best]], exact[best]))
+    return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], schema=schema) if found else schema.empty_table()
 
 
 def nearest(vectors: DataFrame, is_query: Column) -> DataFrame:
@@ -181,33 +224,38 @@ def nearest(vectors: DataFrame, is_query: Column) -> DataFrame:
     length = Counter(map(len, sample)).most_common(1)[0][0] if len(sample) else 1
     rows = rows.where(F.size("vector") == length)
     x = np.array([v for v in sample if len(v) == length], np.float64).reshape(-1, length)
-    router = fit_router(x, PARTS)
+    router = fit_router(x, min(MOST_PARTS, max(FEWEST_PARTS, rows.count() // ROWS_A_PART)))
+    parts = router.weights[3].size
+    # Neighbouring numbers belong to parts that lie close together.
+    shelf_of = np.arange(parts) * SHELVES // parts
 
     place = arrow_function(lambda data: pa.array(router.order(matrix(data))[:, 0]), "long")
-    indexed = rows.select("vec_id", "vector", place("vector").alias("part"))
-    held = np.zeros(router.weights[3].size, np.int64)
+    shelf = F.floor(F.col("part") * SHELVES / parts).cast("int")
+    indexed = rows.select("vec_id", "vector", place("vector").alias("part")).withColumn("shelf", shelf)
+    held = np.zeros(parts, np.int64)
     for row in indexed.groupBy("part").agg(F.count_distinct("vec_id").alias("n")).collect():
         held[row.part] = row.n
 
     def route(data: pa.Array) -> pa.Array:
-        """The most probable parts, and as many more as it takes to fill all places beside the query itself."""
+        """For every shelf the parts to search: the most probable, and as many more as it takes to fill all places."""
         order = router.order(matrix(data))
         enough = (np.cumsum(held[order], axis=1) <= NEAREST).sum(axis=1) + 1
-        return pa.array([parts[:n] for parts, n in zip(order, np.maximum(enough, router.probes))], pa.list_(pa.int64()))
+        chosen = [np.sort(found[:n]) for found, n in zip(order, np.maximum(enough, router.probes))]
+        return pa.array([np.split(c, np.searchsorted(shelf_of[c], np.arange(1, SHELVES))) for c in chosen], pa.list_(pa.list_(pa.int64())))
 
-    routed = rows.where("is_query").withColumn("parts", arrow_function(route, "array<long>")("vector"))
-    asked = routed.select(F.col("vec_id").alias("query_id"), "vector", F.explode("parts").alias("part"))
+    routed = rows.where("is_query").withColumn("shelves", arrow_function(route, "array<array<long>>")("vector"))
+    asked = routed.select(F.col("vec_id").alias("query_id"), "vector", F.posexplode("shelves").alias("shelf", "parts")).where(F.size("parts") > 0)
 
     def blocks(side: DataFrame, size: int) -> Column:
-        counts = {r.part: math.ceil(r["count"] / size) for r in side.groupBy("part").count().collect()}
-        return F.coalesce(F.create_map(*(F.lit(v) for pair in counts.items() for v in pair))[F.col("part")] if counts else F.lit(1), F.lit(1))
+        counts = {r.shelf: math.ceil(r["count"] / size) for r in side.groupBy("shelf").count().collect()}
+        return F.coalesce(F.create_map(*(F.lit(v) for pair in counts.items() for v in pair))[F.col("shelf")] if counts else F.lit(1), F.lit(1))
 
-    # A part of any size is compared in blocks, each row block with each query block.
+    # A shelf of any size is compared in blocks, each row block with each query block.
     row_blocks, query_blocks = blocks(indexed, BLOCK_ROWS), blocks(asked, BLOCK_QUERIES)
     every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
     indexed = indexed.withColumn("row_block", F.pmod(F.hash("vec_id"), row_blocks)).withColumn("query_block", every(query_blocks))
     asked = asked.withColumn("query_block", F.pmod(F.hash("query_id"), query_blocks)).withColumn("row_block", every(row_blocks))
-    keys = ("part", "row_block", "query_block")
+    keys = ("shelf", "row_block", "query_block")
     found = asked.groupBy(*keys).cogroup(indexed.groupBy(*keys)).applyInArrow(_compare, "query_id long, vec_id long, score double")
     rank = F.expr("row_number() over (partition by query_id order by score desc, vec_id)")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", rank)

@@ -43,6 +43,18 @@ def test_odd_vectors_take_no_part(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_larger_tables_search_a_smaller_share():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(200, 24))[rng.integers(0, 200, 6000)] + 0.5 * rng.normal(size=(6000, 24))
+    searched = []
+    for n, parts in ((1500, 16), (6000, 64)):
+        router = neighbours.fit_router(x[:n], parts)
+        order = router.order(x[:n])
+        held = np.bincount(order[:, 0], minlength=parts)
+        searched.append(held[order[:, : router.probes]].sum(axis=1).mean() / n)
+    assert searched[1] < 0.8 * searched[0]
+
+
 def test_small_parts_still_fill_all_places(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(5, 8))[rng.integers(0, 5, 150)] + 0.05 * rng.normal(size=(150, 8))
