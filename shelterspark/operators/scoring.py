@@ -41,18 +41,22 @@ RISK_COLUMNS = SCORE_COLUMNS + ("risk_type",)
 APPROX_ACCURACY = 10000
 
 
+def summary_measures(p95: Column) -> dict[str, Column]:
+    """The aggregates of a location's days that make up its summary; ``p95`` is the one for its peak."""
+    return {
+        "days": F.count(F.lit(1)),
+        "mean_util": F.avg("utilization"),
+        "p95_util": p95,
+        "mean_full_rate_7d": F.avg("full_rate_7d"),
+        "max_volatility_28d": F.max("volatility_28d_std"),
+        "mean_capacity_loss": F.avg("capacity_loss_rate"),
+    }
+
+
 def _summarize(location_day: DataFrame, p95: Column) -> DataFrame:
-    util = F.col("utilization")
     return (
         location_day.groupBy(C.LOCATION)
-        .agg(
-            F.count(F.lit(1)).alias("days"),
-            F.avg(util).alias("mean_util"),
-            p95.alias("p95_util"),
-            F.avg("full_rate_7d").alias("mean_full_rate_7d"),
-            F.max("volatility_28d_std").alias("max_volatility_28d"),
-            F.avg("capacity_loss_rate").alias("mean_capacity_loss"),
-        )
+        .agg(*(column.alias(name) for name, column in summary_measures(p95).items()))
         .withColumn("resilience_gap", F.col("p95_util") - F.col("mean_util"))
         .select(*SUMMARY_COLUMNS)
     )
@@ -70,17 +74,18 @@ def approx_location_summary(location_day: DataFrame) -> DataFrame:
     return _summarize(location_day, p95.cast("double"))
 
 
-def minmax_normalize(summary: DataFrame, eps: float = C.NORMALIZE_EPS) -> DataFrame:
+def minmax_normalize(summary: DataFrame, eps: float = C.NORMALIZE_EPS, within: tuple[str, ...] = ()) -> DataFrame:
     """Add (x - min) / (max - min + eps) for each pressure-index input.
 
     Minima and maxima over all locations come from one single-row aggregate
-    that is broadcast to every row; a NULL input stays NULL.
+    that is broadcast to every row; a NULL input stays NULL.  Where ``within`` names
+    columns, each of their groups has its own.
     """
-    stats = summary.agg(
+    stats = summary.groupBy(*within).agg(
         *[F.min(src).alias(f"_min_{src}") for src, _ in NORMALIZED],
         *[F.max(src).alias(f"_max_{src}") for src, _ in NORMALIZED],
     )
-    joined = summary.crossJoin(F.broadcast(stats))
+    joined = summary.join(stats, list(within)) if within else summary.crossJoin(F.broadcast(stats))
     normalized = {
         dst: (F.col(src) - F.col(f"_min_{src}"))
         / (F.col(f"_max_{src}") - F.col(f"_min_{src}") + F.lit(eps))
@@ -90,15 +95,15 @@ def minmax_normalize(summary: DataFrame, eps: float = C.NORMALIZE_EPS) -> DataFr
 
 
 def pressure_index_scores(
-    summary: DataFrame, weights: tuple[float, float, float, float] = C.PRESSURE_WEIGHTS
+    summary: DataFrame, weights: tuple[float, float, float, float] = C.PRESSURE_WEIGHTS, within: tuple[str, ...] = ()
 ) -> DataFrame:
     """Normalized inputs and their weighted sum, NULL when any input is NULL."""
-    scored = minmax_normalize(summary)
+    scored = minmax_normalize(summary, within=within)
     index = None
     for (_, dst), w in zip(NORMALIZED, weights, strict=True):
         term = F.lit(w) * F.col(dst)
         index = term if index is None else index + term
-    return scored.withColumn("pressure_index", index).select(*SCORE_COLUMNS)
+    return scored.withColumn("pressure_index", index).select(*within, *SCORE_COLUMNS)
 
 
 def gap_threshold(summary: DataFrame, q: float = C.GAP_QUANTILE) -> DataFrame:

@@ -9,12 +9,14 @@ session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterspark import config as C
 from shelterspark.functions.quantiles import exact_quantile
-from shelterspark.operators import cleaning, forecast, history, marts, relief, reports, scenarios, scoring, strain
+from shelterspark.operators import backtest, cleaning, forecast, history, marts, relief, reports, scenarios, scoring, strain
 from shelterspark.plans.ingest import BronzeStore, ingest_workbooks, read_bronze
 from shelterspark.plans.pipeline import (
     Layers,
@@ -22,6 +24,7 @@ from shelterspark.plans.pipeline import (
     refresh_all_layers,
     silver_job,
     system_day_job,
+    withdraw_loads,
     write_reports,
 )
 from shelterspark.plans.upsert import Stores, compact, read_mart, read_silver, upsert
@@ -31,12 +34,15 @@ from shelterspark.sources.layers import (
     new_work_folder,
     overwrite_layer,
     read_csv_export,
+    read_layer,
 )
 from shelterspark.sources.workbooks import read_table, read_workbook_rows, stamp_lineage
 
 ROWS = "occupancy_rows"
 DELIVERIES = "workbook_files"
 SCENARIOS = "demand_scenarios"
+# A period whose deliveries turned out to be faulty.
+FAULTY_SINCE, FAULTY_UNTIL = (datetime(2025, month, 1, tzinfo=timezone.utc) for month in (7, 8))
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -283,6 +289,10 @@ def robust_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return relief.watchlist_robustness(scoring.pressure_index_scores(scoring.location_summary(stored_location_day(spark, folder))))
 
 
+def index_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.pressure_index_backtest(stored_location_day(spark, folder), _fresh(spark, "rankings", None))
+
+
 def gapless_system_day(spark: SparkSession, folder: str) -> DataFrame:
     return marts.system_day_without_gaps(standardized(spark, folder))
 
@@ -377,6 +387,16 @@ def incremental_location_day(spark: SparkSession, folder: str, cutoff=None, root
     return read_mart(spark, stores, "location_day")
 
 
+def location_day_after_withdrawal(
+    spark: SparkSession, folder: str, since: datetime = FAULTY_SINCE, until: datetime = FAULTY_UNTIL, root: str | None = None
+) -> DataFrame:
+    """Refresh all layers, withdraw the deliveries of a faulty period and return the location-day mart without them."""
+    layers = Layers(root or _fresh(spark, "layers", None))
+    refresh_all_layers(spark, *_inputs(spark, folder), layers.root)
+    withdraw_loads(spark, layers, since, until)
+    return read_layer(spark, layers.location_day)
+
+
 def near_full_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Chance of being near full for each location-day from July 2025 on, learnt from earlier days."""
     return forecast.forecast_near_full(stored_location_day(spark, folder))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from shelterspark.operators import reports, scenarios, scoring
 from shelterspark.operators.cleaning import QUALITY_FLAGS, build_silver
 from shelterspark.operators.marts import build_location_day, build_system_day
-from shelterspark.plans.ingest import BronzeStore, committed_loads, ingest_workbooks, read_bronze
+from shelterspark.plans.ingest import BronzeStore, committed_loads, ingest_workbooks, record_withdrawal, valid_bronze
 from shelterspark.sources.layers import overwrite_layer, read_layer
 
 log = logging.getLogger(__name__)
@@ -91,15 +92,30 @@ def refresh_all_layers(
     ingest_workbooks(spark, rows, deliveries, layers.bronze)
     store = BronzeStore(layers.bronze)
     n_bronze = committed_loads(spark, store).agg(F.sum("rows_appended")).first()[0] or 0
-    n_silver = write_silver(read_bronze(spark, store), layers)
+    return spark.createDataFrame([("bronze", n_bronze), *_rebuild(spark, layers)], "layer string, n_rows bigint")
+
+
+def _rebuild(spark: SparkSession, layers: Layers) -> list[tuple[str, int]]:
+    """Replace silver and both marts from the bronze loads that count; the rows of each."""
+    n_silver = write_silver(valid_bronze(spark, BronzeStore(layers.bronze)), layers)
     silver = read_layer(spark, layers.silver)
-    counts = [
-        ("bronze", n_bronze),
+    return [
         ("silver", n_silver),
         ("location_day", overwrite_layer(build_location_day(silver), layers.location_day)["n_rows"]),
         ("system_day", overwrite_layer(build_system_day(silver), layers.system_day)["n_rows"]),
     ]
-    return spark.createDataFrame(counts, "layer string, n_rows bigint")
+
+
+def withdraw_loads(spark: SparkSession, layers: Layers, since: datetime, until: datetime) -> None:
+    """Take the deliveries that landed from ``since`` up to, not including, ``until`` out of silver and the marts.
+
+    The returns that they had replaced count again.  Bronze keeps all rows, and later refreshes leave
+    the withdrawn deliveries out.  The layers are rebuilt even if an earlier call recorded the
+    withdrawal, as that call may have been stopped before it rebuilt them.
+    """
+    ingested = record_withdrawal(spark, BronzeStore(layers.bronze), since, until)
+    log.info("withdrawal from %s to %s: %s", since, until, "recorded" if ingested else "nothing new")
+    _rebuild(spark, layers)
 
 
 def write_reports(spark: SparkSession, layers: Layers) -> DataFrame:
