@@ -7,6 +7,8 @@ often each occurs in the corpus.  Both together are a proper distribution.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 CONTEXT, STRIDE = 32, 16
@@ -16,7 +18,7 @@ WIDTH = 16
 NAMES = ("query", "key", "value", "direct", "out", "bias", "distance")
 SHAPES = ((UNITS + 1, WIDTH),) * 4 + ((WIDTH, CLASSES), (CLASSES,), (CONTEXT,))
 # Windows scored at once, which bounds the memory that a long text takes.
-BLOCK = 128
+BLOCK = 64
 
 
 class Vocabulary:
@@ -56,17 +58,16 @@ def lags(queries: int) -> np.ndarray:
     return np.arange(CONTEXT - queries, CONTEXT)[:, None] - np.arange(CONTEXT)[None, :]
 
 
-def attend(model: list[np.ndarray], units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The attention weights in windows of units, and what each position makes of them.
+@lru_cache(maxsize=4)
+def room(rows: int, columns: int, kind: type = np.float32) -> np.ndarray:
+    """Memory that is used again each time, as fresh memory costs more than the sums in it."""
+    return np.empty((rows, columns), kind)
 
-    A position sees itself and what is before it.
-    """
-    query, key, value, direct, _, _, distance = model
-    lag = lags(CONTEXT)
-    scores = query[units] @ key[units].transpose(0, 2, 1) / np.float32(WIDTH**0.5)
-    scores += np.where(lag >= 0, distance[np.maximum(lag, 0)], np.float32(-1e9))
-    weights = softmax(scores)
-    return weights, weights @ value[units] + direct[units]
+
+def nearness(distance: np.ndarray, queries: int) -> np.ndarray:
+    """What is added to the attention scores: by distance, and so that no position sees what follows it."""
+    lag = lags(queries)
+    return np.where(lag >= 0, distance[np.maximum(lag, 0)], np.float32(-1e9))
 
 
 def train_step(
@@ -76,27 +77,50 @@ def train_step(
 
     Only positions where ``learnt`` is true count; the others are context.
     """
-    query, key, value, _, out, bias, _ = model
-    weights, hidden = attend(model, units)
-    hidden, wanted = hidden[learnt], classes[learnt]
-    error = softmax(hidden @ out + bias)
-    error[np.arange(len(wanted)), wanted] -= 1
-    error /= np.float32(max(1, len(wanted)))
-    back = np.zeros((*units.shape, WIDTH), np.float32)
-    back[learnt] = error @ out.T
-    d_weights = back @ value[units].transpose(0, 2, 1)
-    d_scores = weights * (d_weights - (d_weights * weights).sum(axis=-1, keepdims=True))
-    scaled = d_scores / np.float32(WIDTH**0.5)
-    rows = (scaled @ key[units], scaled.transpose(0, 2, 1) @ query[units], weights.transpose(0, 2, 1) @ back, back)
-    order = np.argsort(units, axis=None)
-    used, first = np.unique(units.ravel()[order], return_index=True)
-    totals = np.add.reduceat(np.concatenate(rows, axis=2).reshape(-1, 4 * WIDTH)[order], first)
-    for i, total in enumerate(np.split(totals, 4, axis=1)):
-        speed[i][used] += total**2
-        model[i][used] -= rate * total / np.sqrt(speed[i][used] + 1e-8)
+    flat, scale = units.ravel(), np.float32(WIDTH**-0.5)
+    query, key, value, direct = (table.take(flat, 0).reshape(*units.shape, WIDTH) for table in model[:4])
+    out, bias, distance = model[4:]
+    query *= scale
+    weights = query @ key.transpose(0, 2, 1)
+    weights += nearness(distance, CONTEXT)
+    np.exp(_safe(weights), out=weights)
+    weights /= weights.sum(axis=2, keepdims=True)
+    attended = weights @ value
+    # The last column stands for the bias.
+    hidden = np.ones((len(flat), WIDTH + 1), np.float32)
+    np.add(attended, direct, out=hidden[:, :WIDTH].reshape(attended.shape, copy=False))
+    # The chances of all classes become their errors in place.
+    error = _safe(np.matmul(hidden, np.vstack([out, bias]), out=room(len(flat), CLASSES)))
+    np.exp(error, out=error)
+    share = learnt.ravel() / np.float32(max(1, learnt.sum()))
+    error *= (share / (error @ np.ones(CLASSES, np.float32)))[:, None]
+    error[np.arange(len(flat)), classes.ravel()] -= share
+    back = (error @ out.T).reshape(attended.shape)
+    d_scores = back @ value.transpose(0, 2, 1)
+    d_scores -= np.einsum("bij,bij->bi", back, attended)[:, :, None]
+    d_scores *= weights
+    # Gradients of all four tables side by side, summed up for every unit.
+    rows = room(len(flat), 4 * WIDTH, np.float64)
+    parts = (d_scores @ key * scale, d_scores.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ back, back)
+    np.concatenate([part.reshape(-1, WIDTH) for part in parts], axis=1, out=rows)
+    used = np.flatnonzero(np.bincount(flat, minlength=UNITS + 1))
+    place = np.empty(UNITS + 1, np.int64)
+    place[used] = np.arange(len(used))
+    cells = np.add(place[flat][:, None] * (4 * WIDTH), np.arange(4 * WIDTH), out=room(len(flat), 4 * WIDTH, np.int64))
+    totals = np.bincount(cells.ravel(), rows.ravel(), len(used) * 4 * WIDTH).astype(np.float32).reshape(-1, 4, WIDTH)
+    for i in range(4):
+        total = totals[:, i]
+        step = speed[i].take(used, 0)
+        step += total * total
+        speed[i][used] = step
+        step += np.float32(1e-8)
+        np.divide(total, np.sqrt(step, out=step), out=step)
+        step *= np.float32(rate)
+        model[i][used] -= step
     lag = lags(CONTEXT)
     by_lag = np.bincount(lag[lag >= 0], d_scores.sum(axis=0)[lag >= 0], minlength=CONTEXT)
-    for i, gradient in ((4, hidden.T @ error), (5, error.sum(axis=0)), (6, by_lag)):
+    d_out = (error.T @ hidden).T
+    for i, gradient in ((4, d_out[:WIDTH]), (5, d_out[WIDTH]), (6, by_lag)):
         speed[i] += gradient**2
         model[i] -= (rate * gradient / np.sqrt(speed[i] + 1e-8)).astype(np.float32)
 
@@ -119,11 +143,8 @@ def log_chances(model: list[np.ndarray], vocabulary: Vocabulary, ids: np.ndarray
     units = np.full(CONTEXT - STRIDE + blocks * STRIDE, UNITS, np.int64)
     units[CONTEXT - STRIDE] = vocabulary.unit[ids[-1]]
     units[CONTEXT - STRIDE + 1 : CONTEXT - STRIDE + len(ids)] = vocabulary.unit[ids[:-1]]
-    classes, lag = vocabulary.cls[ids], lags(STRIDE)
-    near = np.where(lag >= 0, distance[np.maximum(lag, 0)], np.float32(-1e9))
+    classes, near = vocabulary.cls[ids], nearness(distance, STRIDE)
     windows = lambda rows: np.lib.stride_tricks.sliding_window_view(rows, CONTEXT, 0)[::STRIDE]
-    # One array serves all blocks, as fresh memory costs more than the sums in it.
-    room = np.empty((min(blocks, BLOCK) * STRIDE, CLASSES), np.float32)
     shares, scale = np.exp(bias), np.float32(WIDTH**-0.5)
     both, opening = np.stack([shares, shares * vocabulary.opening], 1), np.empty(len(ids))
     for at in range(0, blocks, BLOCK):
@@ -138,7 +159,7 @@ def log_chances(model: list[np.ndarray], vocabulary: Vocabulary, ids: np.ndarray
         hidden = (weights @ windows(value.take(part, 0)).transpose(0, 2, 1)).reshape(-1, WIDTH)
         hidden += direct.take(last, 0)
         wanted = classes[at * STRIDE : (at + BLOCK) * STRIDE]
-        logits = _safe(np.matmul(hidden[: len(wanted)], out, out=room[: len(wanted)]))
+        logits = _safe(np.matmul(hidden[: len(wanted)], out, out=room(BLOCK * STRIDE, CLASSES)[: len(wanted)]))
         place = slice(at * STRIDE, at * STRIDE + len(wanted))
         total[place] += logits[np.arange(len(wanted)), wanted]
         whole, opens = np.log(np.exp(logits, out=logits) @ both).T
