@@ -342,8 +342,7 @@ def exported_location_day(spark: SparkSession, folder: str, root: str | None = N
     """Export the location-day mart as CSV and read the export back, typed."""
     target = f"{root.rstrip('/')}/location_day_csv" if root else _fresh(spark, "location_day_csv", None)
     mart = location_day(spark, folder)
-    export_csv(mart, target)
-    return read_csv_export(spark, target, mart.schema)
+    return read_csv_export(spark, export_csv(mart, target), mart.schema)
 
 
 def median_received_at(deliveries: DataFrame):
@@ -366,7 +365,7 @@ def _fold_deliveries(spark: SparkSession, folder: str, stores: Stores, cutoff, m
     standard = cleaning.standardize_returns(stamp_lineage(rows, deliveries)).withColumn("_month", month)
     landing = f"{stores.root.rstrip('/')}/_landing"
     overwrite_layer(standard, landing, ("_month",))
-    staged = spark.read.schema(standard.schema).parquet(landing)
+    staged = read_layer(spark, landing, standard.schema)
     months = [row[0] for row in staged.select("_month").distinct().orderBy("_month").collect()]
     for month in months or [None]:
         upsert(spark, staged.where(F.col("_month").eqNullSafe(F.lit(month))).drop("_month"), stores, marts_to_keep)

@@ -4,6 +4,11 @@ Layers are Parquet folders.  Bronze is append-only and committed per batch
 of deliveries (see :mod:`shelterspark.plans.ingest`); silver and the marts are
 replaced as a whole.  CSV is used only to export a mart for outside tools.
 
+Replacing a layer writes its next version, ``<layer>/batch=<n>``, and readers take
+the newest one that was written to the end.  A job that stops halfway therefore
+leaves the layer as it was, readers of the version before are not disturbed, and
+nothing that lies in a folder is ever deleted from here.
+
 Scratch and layer folders live under the cluster's shared checkpoint
 folder (``spark.checkpoint.dir``) unless a caller passes its own root.
 """
@@ -49,19 +54,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
 
 
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest finished version of the layer at ``path``."""
+    versions = finished_batches(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no finished version of a layer in {path}")
+    return f"{path}/batch={versions[-1]}"
+
+
+def replaced_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the versions before the newest one, for whoever tends the storage to remove."""
+    return [f"{path}/batch={n}" for n in finished_batches(spark, path)[:-1]]
+
+
 def read_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A stored Parquet layer; loads with extra columns are merged by name."""
-    reader = spark.read.option("mergeSchema", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """The newest version of a stored Parquet layer, with the columns of ``schema`` if given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(newest_version(spark, path))
 
 
 def overwrite_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), **figures: Column) -> dict:
-    """Replace the layer at ``path`` with ``df``; its ``n_rows`` and other ``figures`` are taken while it is written."""
+    """Make ``df`` the newest version of the layer at ``path``; its ``n_rows`` and other ``figures`` are taken while it is written."""
     taken = Observation()
     observed = df.observe(taken, F.count(F.lit(1)).alias("n_rows"), *(column.alias(name) for name, column in figures.items()))
-    observed.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    observed.write.partitionBy(*partition_by).parquet(f"{path}/batch={next_batch(df.sparkSession, path)}")
     return taken.get
 
 
@@ -93,26 +109,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with one header line, replacing an earlier export.
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the newest CSV export in ``path``, with one header line a file, and return its folder.
 
     NULL is an empty field, an empty string is a quoted empty field, dates
     are ``yyyy-MM-dd`` and doubles are written with enough digits to read
     back exactly.
     """
+    export = f"{path}/batch={next_batch(df.sparkSession, path)}"
     (
-        df.write.mode("overwrite")
-        .option("header", "true")
+        df.write.option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("dateFormat", "yyyy-MM-dd")
         .option("escape", '"')
-        .csv(path)
+        .csv(export)
     )
+    return export
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV export back with the exported table's column types."""
+    """Read the folder of one CSV export back with the exported table's column types."""
     return (
         spark.read.schema(schema)
         .option("header", "true")

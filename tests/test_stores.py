@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelterspark import config as C
 from shelterspark.operators import cleaning, marts
 from shelterspark.plans import ingest, jobs, upsert
+from shelterspark.sources import layers
 from shelterspark.sources.layers import new_work_folder
 from shelterspark.sources.workbooks import read_table, stamp_lineage
 
@@ -97,6 +98,28 @@ def test_ingest_restarts_after_a_stop_during_the_first_log_write(spark, small):
     assert bronze.exceptAll(expected).count() == 0
 
 
+def test_replacing_a_layer_deletes_nothing(spark):
+    path = new_work_folder(spark, "layer")
+    folder = path.removeprefix("file:")
+    with pytest.raises(FileNotFoundError):
+        layers.read_layer(spark, path)
+    assert layers.overwrite_layer(spark.range(5), path) == {"n_rows": 5}
+    earlier = layers.read_layer(spark, path)
+    with open(f"{folder}/notes.txt", "w") as file:
+        file.write("kept by someone else")
+    assert layers.overwrite_layer(spark.range(3), path, top=F.max("id")) == {"n_rows": 3, "top": 2}
+    failing = spark.range(9).select(F.raise_error(F.lit("stopped halfway")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped halfway"):
+        layers.overwrite_layer(failing, path)
+    assert (layers.read_layer(spark, path).count(), earlier.count()) == (3, 5)
+    assert layers.replaced_versions(spark, path) == [f"{path}/batch=0"]
+    layers.overwrite_layer(spark.range(4), path)
+    assert layers.read_layer(spark, path).count() == 4
+    exports = [layers.export_csv(spark.range(n), path) for n in (1, 2)]
+    assert [layers.read_csv_export(spark, e, earlier.schema).count() for e in exports] == [1, 2]
+    assert os.path.exists(f"{folder}/notes.txt")
+
+
 def test_optional_worksheet_columns_may_be_absent(spark):
     bronze = returns(spark, 1, [("2024-01-01", "Z1A 1A1", "20")])
     (row,) = cleaning.build_silver(bronze).collect()
