@@ -99,10 +99,16 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROU
     return dealt.groupBy("_group").applyInArrow(pack, f"{schema}, sequence_id long, offset long")
 
 
-def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """The pieces of ``docs`` (``doc_id``, ``text``) and their places in sequences."""
-    pieces = docs.select("doc_id", F.explode(cut("text", read_definition(tokenizer_path), capacity)).alias("piece"))
-    return packed(stored(pieces.select("doc_id", "piece.*"), "pieces"), capacity)
+def packed_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES
+) -> DataFrame:
+    """The pieces of ``docs`` (``doc_id``, ``text``) and their places in sequences.
+
+    Rows are numbered, so that copies of one row spread over all groups.
+    """
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    pieces = rows.select("doc_id", "row", F.explode(cut("text", read_definition(tokenizer_path), capacity)).alias("piece"))
+    return packed(stored(pieces.select("doc_id", "piece.*", "row"), "pieces"), capacity, group_pieces).drop("row")
 
 
 def document_sequences(spark: SparkSession, tables: str) -> DataFrame:
