@@ -6,7 +6,6 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,12 +41,15 @@ def forecast_near_full(location_day: DataFrame, cutoff: datetime.date = datetime
     A logistic regression learns from all earlier rows.  Without any there is no forecast,
     and the result is empty.
     """
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(with_past(location_day))
-    earlier = rows.where(F.col(C.DATE) < F.lit(cutoff)).select("features", F.col("full_flag_95").cast("double").alias("label"))
+    rows = with_past(location_day)
+    earlier = rows.where(F.col(C.DATE) < F.lit(cutoff)).withColumn("label", F.col("full_flag_95").cast("double"))
     later = rows.where(F.col(C.DATE) >= F.lit(cutoff))
     if earlier.isEmpty():
         chance, later = F.lit(0.0), later.limit(0)
     else:
-        later = LogisticRegression(family="binomial").fit(earlier).transform(later)
-        chance = F.get(vector_to_array("probability"), F.lit(1))
+        features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        model = LogisticRegression(family="binomial").fit(features.transform(earlier).select("features", "label"))
+        # A fitted model holds on to its session, which can't always be sent to tasks; its weights can.
+        weighted = (F.lit(float(weight)) * F.col(name) for name, weight in zip(FEATURES, model.coefficients))
+        chance = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
     return later.select(C.LOCATION, C.DATE, chance.alias("near_full_probability"), "full_flag_95")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelterspark import config as C
 from shelterspark.operators import forecast
 from shelterspark.plans import jobs
+from shelterspark.sources.layers import new_work_folder, overwrite_layer, read_layer
 
 CUTOFF = datetime.date(2025, 7, 1)
 
@@ -23,6 +24,17 @@ def test_features_look_back_only(spark):
     assert [round(last[name], 6) for name in forecast.FEATURES] == [0, 1, 0, 0.95, 1, 0.25, 0.25, round(4 / C.LONG_FRAME, 6)]
 
 
+def test_forecast_from_a_mart_stored_in_the_same_session(spark):
+    days = [(place, datetime.date(2025, 6, 1) + datetime.timedelta(n), 0.9, n % 7 < often) for place, often in (("A", 6), ("B", 1)) for n in range(60)]
+    mart = spark.createDataFrame(days, f"{C.LOCATION} string, {C.DATE} date, utilization_capped double, full_flag_95 boolean")
+    mart = mart.withColumns({"full_rate_7d": F.lit(None).cast("double"), "utilization_7d_ma": F.lit(0.9)})
+    path = new_work_folder(spark, "mart")
+    overwrite_layer(mart, path)
+    found = forecast.forecast_near_full(read_layer(spark, path), CUTOFF).groupBy(C.LOCATION).agg(F.avg("near_full_probability"), F.count("*"))
+    (_, often, n), (_, seldom, _) = found.orderBy(C.LOCATION).collect()
+    assert n == 30 and seldom < 0.4 < 0.6 < often
+
+
 def test_forecast_beats_the_week_before(spark, small):
     mart = jobs.stored_location_day(spark, small)
     found = forecast.forecast_near_full(mart, CUTOFF)
