@@ -54,8 +54,10 @@ def overflow_placement(silver: DataFrame) -> DataFrame:
     line = Window.partitionBy(*group, "is_full").orderBy(F.desc(F.abs("over")), C.LOCATION)
     ends = sums.withColumn("end", F.sum(F.abs("over")).over(line.rowsBetween(Window.unboundedPreceding, 0)))
     both = Window.partitionBy(*group).orderBy("end", "is_full", C.LOCATION)
-    rest = both.rowsBetween(0, Window.unboundedFollowing)
-    at = lambda full: F.first(F.when(F.col("is_full") == full, F.col(C.LOCATION)), ignorenulls=True).over(rest)
+    # From the far end of the lines, so that one pass finds the next end of either line for every stretch.
+    from_end = Window.partitionBy(*group).orderBy(F.desc("end"), F.desc("is_full"), F.desc(C.LOCATION))
+    rest = from_end.rowsBetween(Window.unboundedPreceding, 0)
+    at = lambda full: F.last(F.when(F.col("is_full") == full, F.col(C.LOCATION)), ignorenulls=True).over(rest)
     stretch = F.col("end") - F.lag("end", 1, 0.0).over(both)
     moved = ends.select(*group, at(True).alias("from_location"), at(False).alias("to_location"), stretch.alias("people"))
     return moved.where(F.col("from_location").isNotNull() & (F.col("people") >= NOBODY))

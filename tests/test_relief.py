@@ -42,14 +42,17 @@ def plain_placement(rows):
                 people, place[1] = people - moved, place[1] - moved
 
 
-def test_people_over_capacity_go_to_the_emptiest_places(spark):
+def test_people_over_capacity_go_to_the_emptiest_places(spark, capsys):
     rng = random.Random(5)
     rows = [(date(2024, 1, d), s, f"L{i}", float(rng.randint(0, 30)), float(rng.randint(1, 25))) for d in (1, 2, 3) for s in ("Men", "Women") for i in range(7) for _ in range(2)]
     table = spark.createDataFrame(rows, f"{C.DATE} date, {C.SECTOR} string, {C.LOCATION} string, {C.OCCUPIED} double, {C.ACTUAL} double")
     silver = table.selectExpr("*", "false is_missing_capacity", "false is_missing_occupied", "false is_negative_any")
     unusable = silver.selectExpr("* except (is_negative_any)", "true is_negative_any")
-    found = relief.overflow_placement(silver.union(unusable)).collect()
-    assert sorted(map(str, map(tuple, found))) == sorted(map(str, plain_placement(rows)))
+    placed = relief.overflow_placement(silver.union(unusable))
+    assert sorted(map(str, map(tuple, placed.collect()))) == sorted(map(str, plain_placement(rows)))
+    # Such a frame is gone through again for every row, which takes the square of a day's locations.
+    placed.explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out.lower()
 
 
 def test_watchlist_ranks_under_every_weighting(spark, small):
