@@ -46,7 +46,7 @@ def test_a_delivery_adds_only_what_it_mentions(spark):
     for delivery in (many, one):
         upsert.upsert(spark, cleaning.standardize_returns(delivery), store, kept)
     added = {name: spark.read.parquet(f"{store.path(name)}/batch=1").count() for name in (upsert.RETURNS, *kept)}
-    assert added == {upsert.RETURNS: 1, "location_totals": 1, "location_day": 28, "system_day": 1}
+    assert added == {upsert.RETURNS: 1, "location_totals": 1, "location_day": 24, "system_day": 1}
     # What a job leaves that was stopped while it wrote a batch.
     os.makedirs(os.path.join(store.path(upsert.RETURNS).removeprefix("file:"), "batch=2", "_temporary"))
     silver = cleaning.build_silver(many, one)
@@ -65,6 +65,18 @@ def test_a_delivery_adds_only_what_it_mentions(spark):
         assert_same_rows(upsert.read_mart(spark, store, name), build(silver))
 
 
+def test_a_late_return_renews_only_the_days_it_reaches(spark):
+    store = upsert.Stores(new_work_folder(spark, "stores"))
+    days = [f"2024-{m:02d}-{d:02d}" for m in range(1, 7) for d in range(1, 29)]
+    first = returns(spark, 1, [(day, code, str(50 + 7 * i % 50)) for i, day in enumerate(days) for code in ("Z1A 1A1", "Z1B 1B1")])
+    # A correction, a day that was not yet known, and a correction close to the end.
+    second = returns(spark, 2, [("2024-02-03", "Z1A 1A1", "99"), ("2024-04-30", "Z1A 1A1", "3"), ("2024-06-27", "Z1A 1A1", "1")])
+    for delivery in (first, second):
+        upsert.upsert(spark, cleaning.standardize_returns(delivery), store, ("location_day",))
+    assert spark.read.parquet(f"{store.path('location_day')}/batch=1").count() == C.LONG_FRAME + C.LONG_FRAME + 2
+    assert_same_rows(upsert.read_mart(spark, store, "location_day"), marts.build_location_day(cleaning.build_silver(first, second)))
+
+
 def test_a_delivery_reads_only_the_folders_it_touches(spark):
     store = upsert.Stores(new_work_folder(spark, "stores"), parts=50)
     codes = [f"Z1A 1A{i}" for i in range(10)]
