@@ -45,3 +45,13 @@ def spark():
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plan as for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from shelterspark import config as C
 from shelterspark.operators import cleaning
 from shelterspark.plans import jobs
 
@@ -63,3 +64,13 @@ def test_load_counts_add_up(spark, folder):
     assert row["kept"] == jobs.silver(spark, folder).count()
     assert row["gap"] == 0 and row["nulls"] == 0
     assert loads.agg(F.sum("rows_loaded")).first()[0] == jobs.bronze_rows(spark, folder).count()
+
+
+def _shuffles_months_together(result, capsys):
+    result.explain()
+    plan = capsys.readouterr().out
+    return "hashpartitioning(_month" in plan and f"hashpartitioning({C.DATE}" not in plan
+
+
+def test_deduplication_shuffles_months_together(spark, small, large_tables, capsys):
+    assert _shuffles_months_together(jobs.survivors(spark, small), capsys)
