@@ -74,3 +74,7 @@ def _shuffles_months_together(result, capsys):
 
 def test_deduplication_shuffles_months_together(spark, small, large_tables, capsys):
     assert _shuffles_months_together(jobs.survivors(spark, small), capsys)
+
+
+def test_correction_audit_shuffles_months_together(spark, small, large_tables, capsys):
+    assert _shuffles_months_together(jobs.corrections(spark, small), capsys)
