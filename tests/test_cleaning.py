@@ -78,3 +78,7 @@ def test_deduplication_shuffles_months_together(spark, small, large_tables, caps
 
 def test_correction_audit_shuffles_months_together(spark, small, large_tables, capsys):
     assert _shuffles_months_together(jobs.corrections(spark, small), capsys)
+
+
+def test_history_shuffles_months_together(spark, small, large_tables, capsys):
+    assert _shuffles_months_together(jobs.versions(spark, small), capsys)
