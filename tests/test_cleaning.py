@@ -82,3 +82,7 @@ def test_correction_audit_shuffles_months_together(spark, small, large_tables, c
 
 def test_history_shuffles_months_together(spark, small, large_tables, capsys):
     assert _shuffles_months_together(jobs.versions(spark, small), capsys)
+
+
+def test_overwritten_programmes_shuffle_months_together(spark, small, large_tables, capsys):
+    assert _shuffles_months_together(jobs.overwritten(spark, small), capsys)
