@@ -86,3 +86,9 @@ def test_history_shuffles_months_together(spark, small, large_tables, capsys):
 
 def test_overwritten_programmes_shuffle_months_together(spark, small, large_tables, capsys):
     assert _shuffles_months_together(jobs.overwritten(spark, small), capsys)
+
+
+def test_survivors_of_a_programme_stay_side_by_side(spark, small):
+    kept = jobs.survivors(spark, small).select(F.spark_partition_id(), F.trunc(C.DATE, "MM"), *C.KEY_DIMENSIONS).collect()
+    runs = 1 + sum(a != b for a, b in zip(kept, kept[1:]))
+    assert runs == len(set(kept)) < len(kept)
