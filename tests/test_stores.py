@@ -65,6 +65,19 @@ def test_a_delivery_adds_only_what_it_mentions(spark):
         assert_same_rows(upsert.read_mart(spark, store, name), build(silver))
 
 
+def test_a_compacted_store_is_read_without_a_shuffle(spark, capsys):
+    store = upsert.Stores(new_work_folder(spark, "stores"))
+    deliveries = [returns(spark, n, [("2024-01-05", "Z1A 1A1", str(n)), ("2024-01-05", "Z1A 1A1", str(n + 1))]) for n in (1, 2)]
+    for delivery in deliveries:
+        upsert.upsert(spark, cleaning.standardize_returns(delivery), store)
+    assert_same_rows(upsert.read_silver(spark, store), cleaning.build_silver(*deliveries))
+    upsert.compact(spark, store)
+    silver = upsert.read_silver(spark, store)
+    silver.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(silver, cleaning.build_silver(*deliveries))
+
+
 def test_a_late_return_renews_only_the_days_it_reaches(spark):
     store = upsert.Stores(new_work_folder(spark, "stores"))
     days = [f"2024-{m:02d}-{d:02d}" for m in range(1, 7) for d in range(1, 29)]
