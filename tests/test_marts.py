@@ -118,3 +118,9 @@ def test_rolling_measures(spark):
         )
         for name, want in zip(marts.ROLLING_COLUMNS, expected, strict=True):
             assert _close(want, row[name]), (i, name)
+
+
+def test_frames_are_sorted_without_calling_a_function_per_comparison(spark, capsys):
+    marts.build_location_day(spark.createDataFrame([], SILVER)).select("volatility_28d_mad").explain("extended")
+    plan = capsys.readouterr().out
+    assert "sort_array(" in plan and "array_sort(" not in plan
