@@ -71,6 +71,7 @@ def test_alerts_follow_the_totals_after_every_delivery(spark):
             bronze(spark, parts[n]).coalesce(1).write.mode("append").parquet(f"{root}/bronze")
         start_near_full_alerts(spark, f"{root}/bronze", f"{root}/kept", f"{root}/checkpoint", files_per_trigger=2).awaitTermination()
     assert sorted(map(tuple, read_alerts(spark, f"{root}/kept").collect()), key=str) == expected
+    assert not {*C.TEXT_COLUMNS} & {*spark.read.parquet(f"{root}/kept/returns/batch=0").columns}
     # A stream that lost its checkpoint reads everything again, which changes no alert.
     start_near_full_alerts(spark, f"{root}/bronze", f"{root}/kept", f"{root}/new-checkpoint").awaitTermination()
     assert sorted(map(tuple, read_alerts(spark, f"{root}/kept").collect()), key=str) == expected
