@@ -38,6 +38,19 @@ def test_system_days_survive_deliveries_with_empty_codes(spark):
     assert sum(r.occupied_sum for r in found) == 100
 
 
+def test_returns_are_laid_out_in_folders_by_the_shuffle_that_deduplicates_them(spark, capsys):
+    codes = [None, "Z1A 1A1", "Z1B 1B1", "Z1C 1C1"]
+    rows = [(f"2024-{m:02d}-{d:02d}", code, str(d)) for m in (1, 2, 3) for d in range(1, 29) for code in codes] + [("soon", codes[1], "1")]
+    both = returns(spark, 1, rows).unionByName(returns(spark, 2, rows[::3]))
+    standard = cleaning.standardize_returns(both).withColumn("month", F.month(C.DATE))
+    found = cleaning.dedup_into_folders(standard, "month")
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(found, cleaning.dedup_latest(standard))
+    months = [row.month for row in found.select("month").collect()]
+    assert months == sorted(months, key=lambda m: m or 0) and len(months) == len(rows)
+
+
 def test_a_delivery_adds_only_what_it_mentions(spark):
     store = upsert.Stores(new_work_folder(spark, "stores"))
     many = returns(spark, 1, [(f"2024-01-{d:02d}", code, "10") for d in range(1, 29) for code in ("Z1A 1A1", "Z1B 1B1")])
